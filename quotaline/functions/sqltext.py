@@ -84,8 +84,9 @@ clean_sponsorships AS (
   SELECT {clean('account_id')} AS account_id, {clean('account_name')} AS account_name,
          sponsorship_level, event_name, coalesce(sponsorship_revenue, 0.00) AS sponsorship_revenue,
          coalesce(booth_size_sqft, 0) AS booth_size_sqft,
-         CASE WHEN lower(trim(speaking_session)) IN ('yes', 'y') THEN TRUE
-              WHEN lower(trim(speaking_session)) IN ('no', 'n') THEN FALSE END AS speaking_session,
+         CASE WHEN lower({clean('speaking_session')}) IN ('yes', 'y') THEN TRUE
+              WHEN lower({clean('speaking_session')}) IN ('no', 'n') THEN FALSE
+         END AS speaking_session,
          region, consecutive_years, record_status
   FROM (SELECT DISTINCT * FROM sponsorships) d
   WHERE {KEPT}
