@@ -21,6 +21,16 @@ CHANGE_COLUMNS = ("deal_id", "account_id", "rep_id", "booking_value", "created_d
                   "booking_date", "booking_status", "stage", "region", "record_status",
                   "modified_at", "source_file")
 
+
+
+def accepted_columns() -> list:
+    """Typed columns of an accepted change, from the output of :func:`conform_lines`."""
+    return ["deal_id", "account_id", "rep_id", "booking_value", "created_date", "booking_date",
+            "booking_status", "stage", F.col("_region").alias("region"),
+            F.col("_status").alias("record_status"),
+            "modified_at", F.col("_source_file").alias("source_file")]
+
+
 DEAL_COLUMNS = ("deal_id", "account_id", "rep_id", "rep_name", "manager_name", "region",
                 "created_date", "booking_date", "booking_value", "booking_status", "stage",
                 "product_type", "record_status", "updated_at")
@@ -36,14 +46,14 @@ class ConformedChanges:
     rejected: DataFrame  # trimmed raw fields plus the failed rule
 
 
-def conform_deal_changes(raw: DataFrame) -> ConformedChanges:
-    """Type the all-text export; quarantine lines failing a format or status rule.
+def conform_lines(lines: DataFrame) -> DataFrame:
+    """Trim and type each export line and name the rule it fails (null when accepted).
 
     Fields are trimmed of Unicode white space, blank becomes null. A line is
     rejected when its id is not all digits, a non-null amount or date does not
-    parse in its one allowed format, or its status is excluded.
+    parse in its one allowed format, or its status is excluded (that rule
+    wins when both apply). Works on batch and streaming DataFrames alike.
     """
-    lines = raw.select(*RAW_COLUMNS).dropDuplicates()
     t = lines.select(*[clean_text(c).alias(c) for c in RAW_COLUMNS])
     amount_ok = F.col("Opp_Amt").rlike(AMOUNT)
     typed = t.withColumns({
@@ -64,12 +74,21 @@ def conform_deal_changes(raw: DataFrame) -> ConformedChanges:
     excluded = F.coalesce(F.col("record_status").isin(*EXCLUDED_STATUSES), F.lit(False))
     ruled = typed.withColumn(
         "rule", F.when(excluded, "excluded_status").when(bad_format, "bad_format"))
-    accepted = (ruled.where(F.col("rule").isNull())
-                .select("deal_id", F.col("Acct_ID").alias("account_id"),
-                        F.col("Owner_ID").alias("rep_id"), "booking_value", "created_date",
-                        "booking_date", F.col("Opp_Status").alias("booking_status"),
-                        F.col("Opp_Stage").alias("stage"), F.col("Region").alias("region"),
-                        "record_status", "modified_at", "source_file"))
+    return ruled.select(
+        *RAW_COLUMNS, "rule", "deal_id", F.col("Acct_ID").alias("account_id"),
+        F.col("Owner_ID").alias("rep_id"), "booking_value", "created_date", "booking_date",
+        F.col("Opp_Status").alias("booking_status"), F.col("Opp_Stage").alias("stage"),
+        F.col("Region").alias("_region"), F.col("record_status").alias("_status"),
+        "modified_at", F.col("source_file").alias("_source_file"))
+
+
+def conform_deal_changes(raw: DataFrame) -> ConformedChanges:
+    """Type the all-text export; quarantine lines failing a format or status rule.
+
+    Verbatim repeats are kept once, on the raw line, before conforming.
+    """
+    ruled = conform_lines(raw.select(*RAW_COLUMNS).dropDuplicates())
+    accepted = ruled.where(F.col("rule").isNull()).select(*accepted_columns())
     rejected = ruled.where(F.col("rule").isNotNull()).select(*RAW_COLUMNS, "rule")
     return ConformedChanges(accepted=accepted, rejected=rejected)
 

@@ -213,7 +213,7 @@ def validation_gate(completeness: DataFrame, timeliness: DataFrame, ranges: Data
                       "publish boolean")
 
 
-def _log_rows(df: DataFrame, source: F.Column, rule: F.Column, action: str,
+def log_rows(df: DataFrame, source: F.Column, rule: F.Column, action: str,
               key: F.Column) -> DataFrame:
     payload = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
     return df.select(source.alias("source"), rule.alias("rule"), F.lit(action).alias("action"),
@@ -230,17 +230,17 @@ def exception_log(activity_excluded: DataFrame, sponsorship_excluded: DataFrame,
     """
     excluded = F.lit("excluded_status")
     parts = [
-        _log_rows(activity_excluded, F.lit("rep_activity"), excluded, "reject",
+        log_rows(activity_excluded, F.lit("rep_activity"), excluded, "reject",
                   F.col("activity_id").cast("string")),
-        _log_rows(sponsorship_excluded, F.lit("sponsorships"), excluded, "reject",
+        log_rows(sponsorship_excluded, F.lit("sponsorships"), excluded, "reject",
                   clean_text("account_id")),
-        _log_rows(changes_rejected, F.lit("deal_changes"), F.col("rule"), "reject",
+        log_rows(changes_rejected, F.lit("deal_changes"), F.col("rule"), "reject",
                   F.col("Opp_ID")),
-        _log_rows(duplicate_quota, F.lit("quota"), F.lit("duplicate_key"), "flag",
+        log_rows(duplicate_quota, F.lit("quota"), F.lit("duplicate_key"), "flag",
                   F.concat_ws("|", "rep_id", "quota_year", "quota_month")),
-        _log_rows(reconciliation, F.lit("reconcile_revenue"), F.col("reconciliation_status"),
+        log_rows(reconciliation, F.lit("reconcile_revenue"), F.col("reconciliation_status"),
                   "flag", F.col("account_id")),
-        _log_rows(range_findings, F.lit("rep_activity"),
+        log_rows(range_findings, F.lit("rep_activity"),
                   F.concat(F.lit("out_of_range:"), F.col("column_name")), "flag",
                   F.col("activity_id").cast("string")),
     ]
