@@ -93,16 +93,32 @@ def conform_deal_changes(raw: DataFrame) -> ConformedChanges:
     return ConformedChanges(accepted=accepted, rejected=rejected)
 
 
+# Fields that break ties between changes of one deal with the same modified_at,
+# after the count of filled fields: the most complete change wins, then the
+# greatest value field by field, so reruns always pick the same change.
+TIE_FIELDS = ("source_file", "booking_value", "stage", "region", "booking_status", "rep_id",
+              "account_id", "created_date", "booking_date", "record_status")
+
+
+def change_order() -> list:
+    """Sort key of a deal's changes: time, completeness, then :data:`TIE_FIELDS`."""
+    filled = sum((F.col(c).isNotNull().cast("int") for c in TIE_FIELDS[1:]), F.lit(0))
+    return [F.col("modified_at"), filled.alias("_filled"), *[F.col(c) for c in TIE_FIELDS]]
+
+
+def latest_change_agg() -> F.Column:
+    """Aggregate picking the last change by :func:`change_order` as a struct."""
+    payload = F.struct(*[c for c in CHANGE_COLUMNS if c != "deal_id"])
+    return F.max_by(payload, F.struct(*change_order())).alias("c")
+
+
 def latest_changes(accepted: DataFrame) -> DataFrame:
-    """The change with the latest ``modified_at`` per deal (one row per deal).
+    """The latest change per deal (one row per deal).
 
     ``max_by`` is an ordinary aggregate, so it combines map-side before the
     shuffle and a deal with many changes costs one row per partition.
     """
-    payload = F.struct(*[c for c in CHANGE_COLUMNS if c != "deal_id"])
-    return (accepted.groupBy("deal_id")
-            .agg(F.max_by(payload, F.col("modified_at")).alias("c"))
-            .select("deal_id", "c.*"))
+    return accepted.groupBy("deal_id").agg(latest_change_agg()).select("deal_id", "c.*")
 
 
 def merge_deal_changes(deals: DataFrame, accepted: DataFrame, reps: DataFrame) -> DataFrame:
@@ -143,12 +159,13 @@ def merge_deal_changes(deals: DataFrame, accepted: DataFrame, reps: DataFrame) -
 def stage_transitions(accepted: DataFrame) -> DataFrame:
     """Counts of consecutive stage changes per (from_stage, to_stage).
 
-    Each deal's changes are ordered by ``modified_at``; a transition is a
-    consecutive pair whose stages differ, null being a value of its own.
+    Each deal's changes are ordered by ``modified_at`` (ties broken as in
+    :func:`change_order`); a transition is a consecutive pair whose stages
+    differ, null being a value of its own.
     The window shuffles by deal, so one deal's history sits in one task.
     """
-    w = Window.partitionBy("deal_id").orderBy("modified_at")
-    pairs = (accepted.select("deal_id", "modified_at", "stage")
+    w = Window.partitionBy("deal_id").orderBy(*change_order())
+    pairs = (accepted
              .withColumn("from_stage", F.lag("stage").over(w))
              .withColumn("_n", F.row_number().over(w))
              .where((F.col("_n") > 1) & ~F.col("from_stage").eqNullSafe(F.col("stage"))))

@@ -45,12 +45,19 @@ accepted AS (
 
 INGEST_DEAL_CHANGES = "WITH " + TYPED_CHANGES.strip() + "\nSELECT * FROM accepted"
 
+_TIES = ("source_file", "booking_value", "stage", "region", "booking_status", "rep_id",
+         "account_id", "created_date", "booking_date", "record_status")
+_FILLED = " + ".join(f"CAST({c} IS NOT NULL AS INTEGER)" for c in _TIES[1:])
+_ORDER_ASC = ", ".join(["modified_at", f"({_FILLED})"] + [f"{c} NULLS FIRST" for c in _TIES])
+_ORDER_DESC = ", ".join(["modified_at DESC", f"({_FILLED}) DESC"]
+                        + [f"{c} DESC NULLS LAST" for c in _TIES])
+
 _TAKE = "coalesce(d.updated_at < timezone('UTC', c.modified_at), FALSE)"
 
 MERGE_DEAL_CHANGES = "WITH " + TYPED_CHANGES.strip() + f""",
 latest AS (
   SELECT * FROM accepted
-  QUALIFY row_number() OVER (PARTITION BY deal_id ORDER BY modified_at DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY deal_id ORDER BY {_ORDER_DESC}) = 1
 )
 SELECT d.deal_id, d.account_id, d.rep_id, d.rep_name, d.manager_name, d.region, d.created_date,
        d.booking_date, d.booking_value, d.booking_status, d.stage, d.product_type,
@@ -65,11 +72,11 @@ FROM latest c LEFT JOIN deals d ON d.deal_id = c.deal_id LEFT JOIN reps r ON r.r
 WHERE d.deal_id IS NULL OR {_TAKE}
 """
 
-STAGE_TRANSITIONS = "WITH " + TYPED_CHANGES.strip() + """,
+STAGE_TRANSITIONS = "WITH " + TYPED_CHANGES.strip() + f""",
 pairs AS (
   SELECT deal_id, stage AS to_stage,
-         lag(stage) OVER (PARTITION BY deal_id ORDER BY modified_at) AS from_stage,
-         row_number() OVER (PARTITION BY deal_id ORDER BY modified_at) AS n
+         lag(stage) OVER (PARTITION BY deal_id ORDER BY {_ORDER_ASC}) AS from_stage,
+         row_number() OVER (PARTITION BY deal_id ORDER BY {_ORDER_ASC}) AS n
   FROM accepted
 )
 SELECT from_stage, to_stage, count(*) AS transitions, count(DISTINCT deal_id) AS deals

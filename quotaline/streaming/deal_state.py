@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from quotaline.operators.deal_changes import (CHANGE_COLUMNS, accepted_columns, conform_lines,
+from quotaline.operators.deal_changes import (accepted_columns, conform_lines,
+                                              latest_change_agg, latest_changes,
                                               merge_deal_changes)
 from quotaline.streaming.activity_files import read_batches, write_batch_partition
 
@@ -31,10 +32,7 @@ def start_deal_state(spark: SparkSession, landing: str, schema: StructType, chan
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     ruled = conform_lines(reader.parquet(landing))
     accepted = ruled.where(F.col("rule").isNull()).select(*accepted_columns())
-    payload = F.struct(*[c for c in CHANGE_COLUMNS if c != "deal_id"])
-    latest = (accepted.groupBy("deal_id")
-              .agg(F.max_by(payload, F.col("modified_at")).alias("c"))
-              .select("deal_id", "c.*"))
+    latest = accepted.groupBy("deal_id").agg(latest_change_agg()).select("deal_id", "c.*")
 
     def write_latest(batch: DataFrame, batch_id: int) -> None:
         write_batch_partition(batch, changes, batch_id)
@@ -63,10 +61,7 @@ def _rejected_log(batch: DataFrame) -> DataFrame:
 
 def latest_changes_so_far(spark: SparkSession, changes: str) -> DataFrame:
     """The latest change per deal across all batches written so far."""
-    payload = F.struct(*[c for c in CHANGE_COLUMNS if c != "deal_id"])
-    return (read_batches(spark, changes).groupBy("deal_id")
-            .agg(F.max_by(payload, F.col("modified_at")).alias("c"))
-            .select("deal_id", "c.*"))
+    return latest_changes(read_batches(spark, changes))
 
 
 def current_deals(spark: SparkSession, deals: DataFrame, changes: str,

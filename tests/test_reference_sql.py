@@ -21,7 +21,19 @@ def con(sf_root):
     return duck(sf_root)
 
 
+@pytest.fixture(scope="module")
+def odd_con(data_dir):
+    return duck(f"{data_dir}/odd")
+
+
 @pytest.mark.parametrize("name", sorted(ORACLES))
 def test_matches_reference_sql(spark, sf_root, con, name):
     df = getattr(jobs, f"{name}_job")(spark, sf_root)
     assert_same(df, con, ORACLES[name])
+
+
+@pytest.mark.parametrize("name", sorted(ORACLES))
+def test_matches_reference_sql_on_odd_rows(spark, data_dir, odd_con, name):
+    """The small tables with nulls, repeated lines and repeated keys."""
+    df = getattr(jobs, f"{name}_job")(spark, f"{data_dir}/odd")
+    assert_same(df, odd_con, ORACLES[name])
