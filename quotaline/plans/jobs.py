@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotaline.operators import activity as act
 from quotaline.operators import bookings as bk
 from quotaline.operators import commission as cm
+from quotaline.operators import models as ml
 from quotaline.operators import quality as qa
 from quotaline.operators import reconcile as rc
 from quotaline.operators.cleansing import (active_deals, distinct_forecasts, ingest_activity,
@@ -356,3 +357,18 @@ def exception_log_job(spark: SparkSession, root: str) -> DataFrame:
         duplicate_quota=cm.duplicate_quota_keys(t.quota),
         reconciliation=rc.reconcile_revenue(spons.kept, _booked(t)),
         range_findings=act.check_ranges(activity.kept))
+
+
+# Learned scores -------------------------------------------------------------
+
+def deal_win_probability_job(spark: SparkSession, root: str) -> DataFrame:
+    """Open deals scored by a model trained on closed deals and account activity."""
+    t = _t(spark, root)
+    return ml.deal_win_probability(_deals(t), _activity(t), t.accounts)
+
+
+def next_month_bookings_forecast_job(spark: SparkSession, root: str) -> DataFrame:
+    """A learned next-month bookings forecast per rep beside the CY and FB forecasts."""
+    t = _t(spark, root)
+    return ml.next_month_bookings_forecast(_deals(t), _activity(t), t.quota,
+                                           distinct_forecasts(t.forecasts))
