@@ -103,8 +103,27 @@ def fill_zero(df: DataFrame, ints: Sequence[str] = (), decimals: Sequence[str] =
 
 
 def kept_status(c: str | Column = "record_status") -> Column:
-    """True unless the status is exactly one of the excluded ones; null stays."""
-    return ~F.coalesce(col_of(c).isin(*EXCLUDED_STATUSES), F.lit(False))
+    """True unless the status is exactly one of the excluded ones; null stays.
+
+    Written as ``IS NULL OR NOT IN`` so the predicate reaches the Parquet scan.
+    """
+    c = col_of(c)
+    return c.isNull() | ~c.isin(*EXCLUDED_STATUSES)
+
+
+def distinct_lines(df: DataFrame) -> DataFrame:
+    """Rows that are verbatim distinct (all columns, nulls equal).
+
+    Feeds repeat few lines, so a map-side partial dedup saves almost nothing;
+    hash-partitioning on the whole line first lets the one shuffle do the work
+    and the dedup run on every core after it, with no second exchange.
+    """
+    return df.repartition(*df.columns).dropDuplicates()
+
+
+def line_copies(df: DataFrame, name: str = "copies") -> DataFrame:
+    """Distinct lines with their number of occurrences (one shuffle on the line)."""
+    return df.repartition(*df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias(name))
 
 
 def is_open(status: str | Column = "booking_status") -> Column:

@@ -281,11 +281,13 @@ def manager_weekly_rollup(activity: DataFrame, reps: DataFrame) -> DataFrame:
                       "revenue decimal(28,2), call_to_close_pct double")
 
 
-def approx_accounts_touched(activity: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_accounts_touched(activity: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct accounts per rep-week (HyperLogLog++), exact row counts.
 
-    The sketch is merged map-side, so the shuffle carries one small register
-    array per rep-week and task whatever the volume.
+    The sketch is merged map-side, so the shuffle carries one fixed-size
+    register array per rep-week and task whatever the volume. A relative
+    standard deviation of 2% (4,096 registers) keeps 95% of estimates within
+    about 4% and small counts near exact (linear counting).
     """
     out = activity.groupBy("rep_id", "week_start_date").agg(
         F.count(F.lit(1)).alias("activity_rows"),

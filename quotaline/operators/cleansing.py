@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotaline.functions.expressions import clean_text, fill_zero, kept_status
+from quotaline.functions.expressions import (clean_text, distinct_lines, fill_zero, kept_status,
+                                             line_copies)
 
 ACTIVITY_COUNTS = ("calls_made", "meetings_booked", "proposals_sent", "deals_closed")
 ACTIVITY_MEASURES = ACTIVITY_COUNTS + ("booking_value",)
@@ -25,9 +26,9 @@ ACTIVITY_COLUMNS = ("activity_id", "source_file", "loaded_at", "rep_id", "rep_na
                     "deals_closed", "booking_value", "record_status", "notes")
 
 
-def cleanse_activity_lines(distinct_lines: DataFrame) -> DataFrame:
+def cleanse_activity_lines(lines: DataFrame) -> DataFrame:
     """Trim names and zero-fill measures of already de-repeated, kept lines."""
-    out = distinct_lines.withColumns({c: clean_text(c) for c in
+    out = lines.withColumns({c: clean_text(c) for c in
                                       ("rep_name", "manager_name", "account_id")})
     out = fill_zero(out, ints=ACTIVITY_COUNTS, decimals=("booking_value",))
     return out.select(*ACTIVITY_COLUMNS)
@@ -39,7 +40,7 @@ def ingest_activity(raw: DataFrame) -> DataFrame:
     Repeats are removed on the raw line (all columns, nulls equal) before
     trimming, so two lines that differ only in padding both stay.
     """
-    return cleanse_activity_lines(raw.dropDuplicates().where(kept_status()))
+    return cleanse_activity_lines(distinct_lines(raw).where(kept_status()))
 
 
 @dataclass
@@ -53,7 +54,7 @@ class FeedSplit:
 
 def split_activity(raw: DataFrame) -> FeedSplit:
     """One pass that yields kept rows, excluded lines and copy counts."""
-    copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    copies = line_copies(raw)
     kept = cleanse_activity_lines(copies.where(kept_status()).drop("copies"))
     excluded = copies.where(~kept_status()).drop("copies")
     return FeedSplit(kept=kept, excluded=excluded, copies=copies)
@@ -65,7 +66,7 @@ def active_deals(deals: DataFrame) -> DataFrame:
 
 
 def ingest_commission(raw: DataFrame) -> DataFrame:
-    out = raw.dropDuplicates()
+    out = distinct_lines(raw)
     out = out.withColumns({c: clean_text(c) for c in ("rep_name", "manager_name")})
     out = fill_zero(out, decimals=("quota", "actual_bookings"))
     return out.select("rep_id", "rep_name", "manager_name", "month", "quota",
@@ -74,7 +75,7 @@ def ingest_commission(raw: DataFrame) -> DataFrame:
 
 def distinct_forecasts(raw: DataFrame) -> DataFrame:
     """Forecast lines once each with trimmed names; amounts keep their nulls."""
-    out = raw.dropDuplicates()
+    out = distinct_lines(raw)
     out = out.withColumns({c: clean_text(c) for c in ("rep_name", "manager_name")})
     return out.select("rep_id", "rep_name", "manager_name", "forecast_month", "cy_forecast",
                       "fb_forecast", "actual_bookings", "product_type", "region")
@@ -97,7 +98,7 @@ SPONSORSHIP_COLUMNS = ("account_id", "account_name", "sponsorship_level", "event
 
 
 def split_sponsorships(raw: DataFrame) -> FeedSplit:
-    copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    copies = line_copies(raw)
     lines = copies.drop("copies")
     kept = lines.where(kept_status())
     kept = kept.withColumns({"account_id": clean_text("account_id"),

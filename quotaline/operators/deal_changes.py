@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotaline.functions.expressions import EXCLUDED_STATUSES, clean_text
+from quotaline.functions.expressions import EXCLUDED_STATUSES, clean_text, distinct_lines
 
 RAW_COLUMNS = ("Opp_ID", "Acct_ID", "Owner_ID", "Opp_Amt", "Create_Date", "Close_Date",
                "Opp_Status", "Opp_Stage", "Region", "record_status", "Modified_At",
@@ -87,7 +87,7 @@ def conform_deal_changes(raw: DataFrame) -> ConformedChanges:
 
     Verbatim repeats are kept once, on the raw line, before conforming.
     """
-    ruled = conform_lines(raw.select(*RAW_COLUMNS).dropDuplicates())
+    ruled = conform_lines(distinct_lines(raw.select(*RAW_COLUMNS)))
     accepted = ruled.where(F.col("rule").isNull()).select(*accepted_columns())
     rejected = ruled.where(F.col("rule").isNotNull()).select(*RAW_COLUMNS, "rule")
     return ConformedChanges(accepted=accepted, rejected=rejected)

@@ -21,6 +21,18 @@ from pyspark.sql import functions as F
 
 from quotaline.functions.expressions import LOST, WON, is_open
 from quotaline.operators.activity import DEFAULT_AS_OF, account_engagement, quota_months
+from quotaline.session import checkpoint_root
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+
+    Estimators pass over their input several times (indexers, scaler, each
+    optimizer iteration); reading a checkpoint avoids recomputing the joins
+    behind it on every pass, and survives the loss of an executor.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 DEAL_CATEGORIES = ("region", "product_type")
 DEAL_NUMERIC = ("log_value", "planned_days", "account_meetings", "account_proposals",
@@ -77,7 +89,7 @@ def fit_win_model(features: DataFrame) -> PipelineModel:
 
 def deal_win_probability(deals: DataFrame, activity: DataFrame, accounts: DataFrame) -> DataFrame:
     """Open deals scored with the probability of being won."""
-    feats = deal_features(deals, activity, accounts)
+    feats = materialize(deal_features(deals, activity, accounts))
     model = fit_win_model(feats)
     scored = model.transform(feats.where(is_open()))
     out = scored.select(
@@ -90,7 +102,7 @@ def deal_win_probability(deals: DataFrame, activity: DataFrame, accounts: DataFr
 def evaluate_win_model(deals: DataFrame, activity: DataFrame, accounts: DataFrame,
                        seed: int = 7, test_fraction: float = 0.25) -> dict:
     """Held-out quality: AUC and log loss against the base-rate predictor."""
-    rows = closed_training_rows(deal_features(deals, activity, accounts))
+    rows = closed_training_rows(materialize(deal_features(deals, activity, accounts)))
     train, test = rows.randomSplit([1 - test_fraction, test_fraction], seed)
     model = _win_pipeline().fit(train)
     pred = model.transform(test).withColumn("p", vector_to_array("probability")[1])
@@ -165,7 +177,7 @@ def next_month_bookings_forecast(deals: DataFrame, activity: DataFrame, quota: D
     forecast proper. The CY and FB forecasts for the same month stand beside it.
     """
     cutoff = as_of.year * 12 + as_of.month - 1
-    hist = rep_month_history(deals, activity, quota)
+    hist = materialize(rep_month_history(deals, activity, quota))
     train = hist.where(F.col("target").isNotNull() & (F.col("m") + 1 < cutoff))
     model = _forecast_pipeline().fit(train.fillna(0.0, subset=["target"]))
     scored = model.transform(hist)
@@ -186,7 +198,8 @@ def next_month_bookings_forecast(deals: DataFrame, activity: DataFrame, quota: D
 def evaluate_forecast(deals: DataFrame, activity: DataFrame, quota: DataFrame,
                       cutoff_month: int) -> dict:
     """Held-out error: train before ``cutoff_month`` (year*12+month-1), test after."""
-    hist = rep_month_history(deals, activity, quota).where(F.col("target").isNotNull())
+    hist = materialize(rep_month_history(deals, activity, quota)).where(
+        F.col("target").isNotNull())
     train = hist.where(F.col("m") + 1 < cutoff_month)
     test = hist.where(F.col("m") + 1 >= cutoff_month)
     pred = _forecast_pipeline().fit(train).transform(test)

@@ -22,6 +22,7 @@ from quotaline.operators.cleansing import (active_deals, distinct_forecasts, ing
                                            split_sponsorships)
 from quotaline.operators.deal_changes import (conform_deal_changes, merge_deal_changes,
                                               stage_transitions)
+from quotaline.functions.expressions import distinct_lines
 from quotaline.sources.tables import Tables
 
 
@@ -260,12 +261,12 @@ def forecast_accuracy_by_manager_job(spark: SparkSession, root: str) -> DataFram
 
 def commission_vs_bookings_job(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return cm.commission_vs_bookings(t.commission_feed.dropDuplicates(), _deals(t))
+    return cm.commission_vs_bookings(distinct_lines(t.commission_feed), _deals(t))
 
 
 def quota_feed_consistency_job(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return cm.quota_feed_consistency(t.quota, t.commission_feed.dropDuplicates())
+    return cm.quota_feed_consistency(t.quota, distinct_lines(t.commission_feed))
 
 
 def duplicate_quota_keys_job(spark: SparkSession, root: str) -> DataFrame:

@@ -25,7 +25,9 @@ def test_plan_has_no_python_and_no_cartesian(spark, sf_root, name):
 
 def test_trailing_week_filter_reaches_the_scan(spark, sf_root):
     plan = _plan(jobs.weekly_rep_kpis_job(spark, sf_root))
-    assert "PushedFilters: [IsNotNull(week_start_date), GreaterThan(week_start_date" in plan
+    pushed = plan.split("PushedFilters: ")[1].split("], ReadSchema")[0]
+    assert "GreaterThan(week_start_date,2024-12-02)" in pushed
+    assert "Or(IsNull(record_status),Not(In(record_status, [Deleted,Test])))" in pushed
 
 
 def test_year_filter_is_a_pushed_range(spark, sf_root):
