@@ -375,3 +375,25 @@ def manager_team_summary(scorecard: DataFrame) -> DataFrame:
     return shape(out, "manager_name string, yr int, mn int, reps bigint, calls bigint, "
                       "won_bookings decimal(38,2), won_deals bigint, "
                       "team_quota decimal(28,2), attainment_pct double")
+
+
+def pipeline_by_stage(deals: DataFrame, as_of: date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Open pipeline by region and stage: count, value, age and this quarter's share.
+
+    Age is days from creation to ``as_of``; the quarter value sums open deals
+    expected to close (booking_date) in as_of's calendar quarter.
+    """
+    as_of = to_date_param(as_of)
+    q_start, q_end = quarter_bounds(as_of)
+    age = F.datediff(as_date(as_of), F.col("created_date"))
+    out = (deals.where(is_open())
+           .groupBy("region", "stage")
+           .agg(F.count(F.lit(1)).alias("open_deals"),
+                F.sum("booking_value").alias("open_value"),
+                F.sum(age).alias("_age_sum"), F.count(age).alias("_age_n"),
+                F.sum(F.when(between_dates("booking_date", q_start, q_end),
+                             F.col("booking_value"))).alias("closing_this_quarter"))
+           .withColumn("avg_age_days", exact_mean("_age_sum", "_age_n", 1)))
+    return shape(out, "region string, stage string, open_deals bigint, "
+                      "open_value decimal(28,2), avg_age_days double, "
+                      "closing_this_quarter decimal(28,2)")

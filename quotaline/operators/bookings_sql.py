@@ -273,7 +273,22 @@ FROM (SELECT manager_name, yr, mn, count(*) AS reps, sum(calls) AS calls,
       FROM scorecard GROUP BY manager_name, yr, mn) t
 """
 
+PIPELINE_BY_STAGE = with_ctes(ACTIVE_DEALS) + f"""
+SELECT region, stage, open_deals, open_value,
+       {exact_mean('age_sum', 'age_n', 1)} AS avg_age_days, closing_this_quarter
+FROM (
+  SELECT region, stage, count(*) AS open_deals, sum(booking_value) AS open_value,
+         sum(datediff('day', created_date, DATE '2024-12-30')) AS age_sum,
+         count(created_date) AS age_n,
+         sum(booking_value) FILTER (WHERE booking_date >= DATE '2024-10-01'
+                                    AND booking_date < DATE '2025-01-01') AS closing_this_quarter
+  FROM active_deals WHERE {_OPEN}
+  GROUP BY region, stage
+) p
+"""
+
 ORACLES = {
+    "pipeline_by_stage": PIPELINE_BY_STAGE,
     "monthly_bookings": MONTHLY_BOOKINGS,
     "team_bookings_share": TEAM_BOOKINGS_SHARE,
     "deal_cohorts": DEAL_COHORTS,

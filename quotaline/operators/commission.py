@@ -227,3 +227,32 @@ def duplicate_quota_keys(quota: DataFrame) -> DataFrame:
     return shape(out, "rep_id string, quota_year int, quota_month int, line_count bigint, "
                       "distinct_quotas bigint, min_quota decimal(18,2), max_quota decimal(18,2)")
 
+
+
+def forecast_bias_by_rep(forecasts: DataFrame) -> DataFrame:
+    """Whether each rep's CY and FB forecasts run high or low, over all months.
+
+    Only lines with both an actual and the forecast count. Bias is the
+    aggregate variance pct(sum(actual) - sum(forecast), sum(forecast)); the
+    over-forecast share is the percentage of lines forecasting above actual.
+    """
+    a = F.col("actual_bookings")
+    both_cy = a.isNotNull() & F.col("cy_forecast").isNotNull()
+    both_fb = a.isNotNull() & F.col("fb_forecast").isNotNull()
+    out = forecasts.groupBy("rep_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.when(both_cy, a)).alias("_a_cy"), F.sum(F.when(both_cy, F.col("cy_forecast")))
+        .alias("_cy"), F.count_if(both_cy).alias("_n_cy"),
+        F.count_if(both_cy & (F.col("cy_forecast") > a)).alias("cy_over_lines"),
+        F.sum(F.when(both_fb, a)).alias("_a_fb"), F.sum(F.when(both_fb, F.col("fb_forecast")))
+        .alias("_fb"), F.count_if(both_fb).alias("_n_fb"),
+        F.count_if(both_fb & (F.col("fb_forecast") > a)).alias("fb_over_lines"))
+    out = out.withColumns({
+        "cy_bias_pct": pct(F.col("_a_cy") - F.col("_cy"), F.col("_cy")),
+        "fb_bias_pct": pct(F.col("_a_fb") - F.col("_fb"), F.col("_fb")),
+        "cy_over_share_pct": pct("cy_over_lines", "_n_cy"),
+        "fb_over_share_pct": pct("fb_over_lines", "_n_fb"),
+    })
+    return shape(out, "rep_id string, lines bigint, cy_over_lines bigint, fb_over_lines bigint, "
+                      "cy_bias_pct double, fb_bias_pct double, cy_over_share_pct double, "
+                      "fb_over_share_pct double")

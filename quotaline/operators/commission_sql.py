@@ -173,7 +173,29 @@ SELECT rep_id, quota_year, quota_month, count(*) AS line_count,
 FROM quota GROUP BY rep_id, quota_year, quota_month HAVING count(*) >= 2
 """
 
+FORECAST_BIAS_BY_REP = with_ctes(CLEAN_FORECASTS, """
+sums AS (
+  SELECT rep_id, count(*) AS lines,
+         sum(actual_bookings) FILTER (WHERE actual_bookings IS NOT NULL
+                                      AND cy_forecast IS NOT NULL) AS a_cy,
+         sum(cy_forecast) FILTER (WHERE actual_bookings IS NOT NULL) AS cy,
+         count(*) FILTER (WHERE actual_bookings IS NOT NULL AND cy_forecast IS NOT NULL) AS n_cy,
+         count(*) FILTER (WHERE cy_forecast > actual_bookings) AS cy_over_lines,
+         sum(actual_bookings) FILTER (WHERE actual_bookings IS NOT NULL
+                                      AND fb_forecast IS NOT NULL) AS a_fb,
+         sum(fb_forecast) FILTER (WHERE actual_bookings IS NOT NULL) AS fb,
+         count(*) FILTER (WHERE actual_bookings IS NOT NULL AND fb_forecast IS NOT NULL) AS n_fb,
+         count(*) FILTER (WHERE fb_forecast > actual_bookings) AS fb_over_lines
+  FROM clean_forecasts GROUP BY rep_id
+)""") + f"""
+SELECT rep_id, lines, cy_over_lines, fb_over_lines, {pct('a_cy - cy', 'cy')} AS cy_bias_pct,
+       {pct('a_fb - fb', 'fb')} AS fb_bias_pct, {pct('cy_over_lines', 'n_cy')} AS cy_over_share_pct,
+       {pct('fb_over_lines', 'n_fb')} AS fb_over_share_pct
+FROM sums
+"""
+
 ORACLES = {
+    "forecast_bias_by_rep": FORECAST_BIAS_BY_REP,
     "commission_register": COMMISSION_REGISTER,
     "ingest_commission_feed": INGEST_COMMISSION_FEED,
     "flat_rate_commission": FLAT_RATE_COMMISSION,

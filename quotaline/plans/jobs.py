@@ -373,3 +373,15 @@ def next_month_bookings_forecast_job(spark: SparkSession, root: str) -> DataFram
     t = _t(spark, root)
     return ml.next_month_bookings_forecast(_deals(t), _activity(t), t.quota,
                                            distinct_forecasts(t.forecasts))
+
+
+# Further reports ------------------------------------------------------------
+
+def pipeline_by_stage_job(spark: SparkSession, root: str) -> DataFrame:
+    """Open pipeline by region and stage."""
+    return bk.pipeline_by_stage(_deals(_t(spark, root)))
+
+
+def forecast_bias_by_rep_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per rep, how far CY and FB forecasts run above or below actuals."""
+    return cm.forecast_bias_by_rep(distinct_forecasts(_t(spark, root).forecasts))
