@@ -213,35 +213,43 @@ def validation_gate(completeness: DataFrame, timeliness: DataFrame, ranges: Data
 
 
 def log_rows(df: DataFrame, source: F.Column, rule: F.Column, action: str,
-              key: F.Column) -> DataFrame:
-    payload = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
+             key: F.Column) -> DataFrame:
+    """Rows of ``df`` as exception-log rows: source, rule, action, key and JSON record.
+
+    Helper columns whose names start with ``_`` are left out of the record.
+    """
+    payload = F.to_json(F.struct(*[F.col(c) for c in df.columns if not c.startswith("_")]))
     return df.select(source.alias("source"), rule.alias("rule"), F.lit(action).alias("action"),
                      key.alias("record_key"), payload.alias("record"))
 
 
 def exception_log(activity_excluded: DataFrame, sponsorship_excluded: DataFrame,
                   changes_rejected: DataFrame, duplicate_quota: DataFrame,
-                  reconciliation: DataFrame, range_findings: DataFrame) -> DataFrame:
+                  reconciliation: DataFrame, activity_kept: DataFrame,
+                  ranges: dict | None = None) -> DataFrame:
     """Every rejected, quarantined or flagged row of a cycle, one schema.
 
     ``record`` carries the offending row as JSON text so the log keeps one
-    fixed layout whatever the source.
+    fixed layout whatever the source. Range findings are taken from the kept
+    activity rows directly, one per row and violated measure, so the record
+    is the whole offending row.
     """
     excluded = F.lit("excluded_status")
+    findings = (activity_kept.select("*", F.explode(range_violations(ranges)).alias("_v"))
+                .withColumn("_rule", F.concat(F.lit("out_of_range:"), F.col("_v.column_name")))
+                .drop("_v"))
     parts = [
         log_rows(activity_excluded, F.lit("rep_activity"), excluded, "reject",
-                  F.col("activity_id").cast("string")),
+                 F.col("activity_id").cast("string")),
         log_rows(sponsorship_excluded, F.lit("sponsorships"), excluded, "reject",
-                  clean_text("account_id")),
+                 clean_text("account_id")),
         log_rows(changes_rejected, F.lit("deal_changes"), F.col("rule"), "reject",
-                  F.col("Opp_ID")),
+                 F.col("Opp_ID")),
         log_rows(duplicate_quota, F.lit("quota"), F.lit("duplicate_key"), "flag",
-                  F.concat_ws("|", "rep_id", "quota_year", "quota_month")),
+                 F.concat_ws("|", "rep_id", "quota_year", "quota_month")),
         log_rows(reconciliation, F.lit("reconcile_revenue"), F.col("reconciliation_status"),
-                  "flag", F.col("account_id")),
-        log_rows(range_findings, F.lit("rep_activity"),
-                  F.concat(F.lit("out_of_range:"), F.col("column_name")), "flag",
-                  F.col("activity_id").cast("string")),
+                 "flag", F.col("account_id")),
+        log_rows(findings, F.lit("rep_activity"), F.col("_rule"), "flag",
+                 F.col("activity_id").cast("string")),
     ]
     return reduce(DataFrame.unionByName, parts).dropDuplicates()
-

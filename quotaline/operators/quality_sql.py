@@ -1,6 +1,8 @@
 """Reference SQL (DuckDB) for the data-quality checks and the gate (default parameters)."""
 
-from quotaline.functions.sqltext import CLEAN_ACTIVITY, KEPT, pct, with_ctes
+from quotaline.functions.sqltext import CLEAN_ACTIVITY, KEPT, clean, pct, with_ctes
+from quotaline.operators.commission_sql import DUPLICATE_QUOTA_KEYS
+from quotaline.operators.deal_changes_sql import TYPED_CHANGES
 from quotaline.operators.activity_sql import CHECK_RANGES
 from quotaline.operators.reconcile_sql import RECONCILE_REVENUE
 
@@ -148,6 +150,42 @@ FROM (
 
 VALIDATION_GATE = gate_sql()
 
+# The exception log without its free-form record: source, rule, action and key
+# of every offending line (one row per distinct line and rule).
+EXCEPTION_LOG_KEYS = with_ctes(CLEAN_ACTIVITY, TYPED_CHANGES) + f""",
+ranges AS (
+  SELECT DISTINCT * FROM (
+    SELECT *, 'calls_made' AS column_name FROM clean_activity
+    WHERE calls_made NOT BETWEEN 0 AND 500
+    UNION ALL SELECT *, 'meetings_booked' FROM clean_activity
+    WHERE meetings_booked NOT BETWEEN 0 AND 100
+    UNION ALL SELECT *, 'proposals_sent' FROM clean_activity
+    WHERE proposals_sent NOT BETWEEN 0 AND 100
+    UNION ALL SELECT *, 'deals_closed' FROM clean_activity
+    WHERE deals_closed NOT BETWEEN 0 AND 100
+    UNION ALL SELECT *, 'booking_value' FROM clean_activity
+    WHERE booking_value NOT BETWEEN 0 AND 10000000
+  ) v
+)
+SELECT 'rep_activity' AS source, 'excluded_status' AS rule, 'reject' AS action,
+       CAST(activity_id AS VARCHAR) AS record_key
+FROM (SELECT DISTINCT * FROM rep_activity WHERE record_status IN ('Test', 'Deleted')) a
+UNION ALL
+SELECT 'sponsorships', 'excluded_status', 'reject', {clean('account_id')}
+FROM (SELECT DISTINCT * FROM sponsorships WHERE record_status IN ('Test', 'Deleted')) s
+UNION ALL
+SELECT 'deal_changes', rule, 'reject', Opp_ID FROM ruled WHERE rule IS NOT NULL
+UNION ALL
+SELECT 'quota', 'duplicate_key', 'flag', rep_id || '|' || quota_year || '|' || quota_month
+FROM ({DUPLICATE_QUOTA_KEYS}) q
+UNION ALL
+SELECT 'reconcile_revenue', reconciliation_status, 'flag', account_id
+FROM ({RECONCILE_REVENUE}) r
+UNION ALL
+SELECT 'rep_activity', 'out_of_range:' || column_name, 'flag', CAST(activity_id AS VARCHAR)
+FROM ranges
+"""
+
 ORACLES = {
     "check_timeliness": CHECK_TIMELINESS,
     "check_completeness": CHECK_COMPLETENESS,

@@ -87,11 +87,12 @@ def _common_checks(spark: SparkSession, t: Tables, run_dir: str, cycle_date: dat
     return activity, sponsorships, kept, spons, deals, checks
 
 
-def _exceptions(activity, sponsorships, changes_rejected, quota, checks) -> DataFrame:
+def _exceptions(activity, sponsorships, changes_rejected, quota, checks,
+                kept: DataFrame) -> DataFrame:
     return qa.exception_log(
         activity_excluded=activity.excluded, sponsorship_excluded=sponsorships.excluded,
         changes_rejected=changes_rejected, duplicate_quota=cm.duplicate_quota_keys(quota),
-        reconciliation=checks["reconciliation"], range_findings=checks["ranges"])
+        reconciliation=checks["reconciliation"], activity_kept=kept)
 
 
 def weekly_cycle(spark: SparkSession, root: str, out_root: str,
@@ -109,7 +110,7 @@ def weekly_cycle(spark: SparkSession, root: str, out_root: str,
     rejected = conform_deal_changes(t.deal_changes).rejected
     result = CycleResult(run_id, out_root, gate, publish)
     result.written["exception_log"] = write_exceptions(
-        _exceptions(activity, sponsorships, rejected, t.quota, checks), out_root, run_id)
+        _exceptions(activity, sponsorships, rejected, t.quota, checks, kept), out_root, run_id)
     if publish:
         reps = t.reps
         reports = {
@@ -153,7 +154,7 @@ def monthly_cycle(spark: SparkSession, root: str, out_root: str,
     publish = all(r["publish"] for r in gate)
     result = CycleResult(run_id, out_root, gate, publish)
     result.written["exception_log"] = write_exceptions(
-        _exceptions(activity, sponsorships, changes.rejected, t.quota, checks), out_root, run_id)
+        _exceptions(activity, sponsorships, changes.rejected, t.quota, checks, kept), out_root, run_id)
     if publish:
         reps, quota = t.reps, t.quota
         forecasts = spark.read.parquet(forecasts_path)

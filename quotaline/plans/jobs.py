@@ -357,7 +357,7 @@ def exception_log_job(spark: SparkSession, root: str) -> DataFrame:
         changes_rejected=conform_deal_changes(t.deal_changes).rejected,
         duplicate_quota=cm.duplicate_quota_keys(t.quota),
         reconciliation=rc.reconcile_revenue(spons.kept, _booked(t)),
-        range_findings=act.check_ranges(activity.kept))
+        activity_kept=activity.kept)
 
 
 # Learned scores -------------------------------------------------------------

@@ -37,3 +37,11 @@ def test_matches_reference_sql_on_odd_rows(spark, data_dir, odd_con, name):
     """The small tables with nulls, repeated lines and repeated keys."""
     df = getattr(jobs, f"{name}_job")(spark, f"{data_dir}/odd")
     assert_same(df, odd_con, ORACLES[name])
+
+
+@pytest.mark.parametrize("sub", ["sf0.01", "odd"])
+def test_exception_log_keys(spark, data_dir, sub):
+    """Every offending line and rule once; the JSON record is left out."""
+    root = f"{data_dir}/{sub}"
+    df = jobs.exception_log_job(spark, root).select("source", "rule", "action", "record_key")
+    assert_same(df, duck(root), quality_sql.EXCEPTION_LOG_KEYS)
