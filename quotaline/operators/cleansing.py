@@ -97,15 +97,19 @@ SPONSORSHIP_COLUMNS = ("account_id", "account_name", "sponsorship_level", "event
                        "consecutive_years", "record_status")
 
 
+def cleanse_sponsorship_lines(lines: DataFrame) -> DataFrame:
+    """Trim ids and names, read the speaking flag, zero-fill revenue and booth size."""
+    kept = lines.withColumns({"account_id": clean_text("account_id"),
+                              "account_name": clean_text("account_name"),
+                              "speaking_session": speaking_flag()})
+    kept = fill_zero(kept, ints=("booth_size_sqft",), decimals=("sponsorship_revenue",))
+    return kept.select(*SPONSORSHIP_COLUMNS)
+
+
 def split_sponsorships(raw: DataFrame) -> FeedSplit:
     copies = line_copies(raw)
     lines = copies.drop("copies")
-    kept = lines.where(kept_status())
-    kept = kept.withColumns({"account_id": clean_text("account_id"),
-                             "account_name": clean_text("account_name"),
-                             "speaking_session": speaking_flag()})
-    kept = fill_zero(kept, ints=("booth_size_sqft",), decimals=("sponsorship_revenue",))
-    return FeedSplit(kept=kept.select(*SPONSORSHIP_COLUMNS),
+    return FeedSplit(kept=cleanse_sponsorship_lines(lines.where(kept_status())),
                      excluded=lines.where(~kept_status()), copies=copies)
 
 

@@ -59,7 +59,12 @@ def loaded_rows(activity_raw: DataFrame, changes_raw: DataFrame) -> DataFrame:
 def check_completeness(arrivals: DataFrame, activity_raw: DataFrame, changes_raw: DataFrame,
                        tolerance: str = "0") -> DataFrame:
     """Loaded lines per arrived file against the sender's declared count."""
-    loaded = loaded_rows(activity_raw, changes_raw).withColumnRenamed("source_file", "file_name")
+    return completeness_of(arrivals, loaded_rows(activity_raw, changes_raw), tolerance)
+
+
+def completeness_of(arrivals: DataFrame, loaded: DataFrame, tolerance: str = "0") -> DataFrame:
+    """Completeness from per-file line counts (source_file, loaded_rows, table_feed)."""
+    loaded = loaded.withColumnRenamed("source_file", "file_name")
     arrived = arrivals.where(F.col("arrived_at").isNotNull()).select(
         "file_name", "feed_name", "cycle_date", "declared_rows")
     known = arrived.join(loaded.select("file_name", "loaded_rows"), "file_name", "left") \
@@ -232,7 +237,9 @@ def exception_log(activity_excluded: DataFrame, sponsorship_excluded: DataFrame,
     ``record`` carries the offending row as JSON text so the log keeps one
     fixed layout whatever the source. Range findings are taken from the kept
     activity rows directly, one per row and violated measure, so the record
-    is the whole offending row.
+    is the whole offending row. Every part already holds one row per distinct
+    offending line and rule (the feeds were de-repeated on the raw line), so
+    the parts are stacked without another shuffle.
     """
     excluded = F.lit("excluded_status")
     findings = (activity_kept.select("*", F.explode(range_violations(ranges)).alias("_v"))
@@ -252,4 +259,4 @@ def exception_log(activity_excluded: DataFrame, sponsorship_excluded: DataFrame,
         log_rows(findings, F.lit("rep_activity"), F.col("_rule"), "flag",
                  F.col("activity_id").cast("string")),
     ]
-    return reduce(DataFrame.unionByName, parts).dropDuplicates()
+    return reduce(DataFrame.unionByName, parts)

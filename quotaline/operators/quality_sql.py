@@ -154,7 +154,7 @@ VALIDATION_GATE = gate_sql()
 # of every offending line (one row per distinct line and rule).
 EXCEPTION_LOG_KEYS = with_ctes(CLEAN_ACTIVITY, TYPED_CHANGES) + f""",
 ranges AS (
-  SELECT DISTINCT * FROM (
+  SELECT * FROM (
     SELECT *, 'calls_made' AS column_name FROM clean_activity
     WHERE calls_made NOT BETWEEN 0 AND 500
     UNION ALL SELECT *, 'meetings_booked' FROM clean_activity

@@ -23,8 +23,10 @@ from quotaline.operators import bookings as bk
 from quotaline.operators import commission as cm
 from quotaline.operators import quality as qa
 from quotaline.operators import reconcile as rc
-from quotaline.operators.cleansing import (active_deals, ingest_commission, ingest_forecast,
-                                           split_activity, split_sponsorships)
+from quotaline.functions.expressions import kept_status, line_copies
+from quotaline.operators.cleansing import (active_deals, cleanse_activity_lines,
+                                           cleanse_sponsorship_lines, ingest_commission,
+                                           ingest_forecast)
 from quotaline.operators.deal_changes import conform_deal_changes, merge_deal_changes
 from quotaline.session import new_work_dir
 from quotaline.sources.sinks import write_exceptions, write_report, write_table
@@ -67,32 +69,66 @@ def _gate(completeness: DataFrame, timeliness: DataFrame, ranges: DataFrame,
     return [r.asDict() for r in verdict.collect()]
 
 
-def _common_checks(spark: SparkSession, t: Tables, run_dir: str, cycle_date: date):
-    """Cleansed activity and sponsorships (written once) and the four checks."""
-    activity = split_activity(t.rep_activity)
-    sponsorships = split_sponsorships(t.sponsorships)
-    act_path = write_table(activity.kept, f"{run_dir}/cleansed/rep_activity",
-                           partition_by=["week_start_date"])
-    spons_path = write_table(sponsorships.kept, f"{run_dir}/cleansed/sponsorships")
-    kept = spark.read.parquet(act_path)
-    spons = spark.read.parquet(spons_path)
+@dataclass
+class Staged:
+    """The cleansed inputs of one run, written once under its folder."""
+
+    kept: DataFrame            # cleansed activity rows
+    activity_excluded: DataFrame
+    sponsorships: DataFrame    # cleansed sponsorship rows
+    sponsorship_excluded: DataFrame
+    deals: DataFrame
+    checks: dict
+
+
+def _stage(spark: SparkSession, t: Tables, run_dir: str, cycle_date: date) -> Staged:
+    """Write distinct feed lines once, derive kept and excluded rows and the four checks.
+
+    The activity feed is de-duplicated in one shuffle and written with its copy
+    count, partitioned by whether the line is kept; kept rows are cleansed on
+    read (a projection), excluded rows feed the exception log, and per-file
+    line counts for the completeness check come from the same table.
+    """
+    lines_path = write_table(line_copies(t.rep_activity).withColumn("kept", kept_status()),
+                             f"{run_dir}/staged/rep_activity_lines", partition_by=["kept"])
+    is_kept = F.col("kept").cast("boolean")  # partition values read back as text
+    lines = spark.read.parquet(lines_path)
+    kept = cleanse_activity_lines(lines.where(is_kept))
+    activity_excluded = lines.where(~is_kept).drop("kept", "copies")
+    spons_path = write_table(line_copies(t.sponsorships).withColumn("kept", kept_status()),
+                             f"{run_dir}/staged/sponsorship_lines", partition_by=["kept"])
+    spons_lines = spark.read.parquet(spons_path)
+    spons = cleanse_sponsorship_lines(spons_lines.where(is_kept))
+    spons_excluded = spons_lines.where(~is_kept).drop("kept", "copies")
+    activity_counts = (lines.groupBy("source_file").agg(F.sum("copies").alias("loaded_rows"))
+                       .withColumn("table_feed", F.lit("rep_activity")))
+    change_counts = (t.deal_changes.groupBy("source_file")
+                     .agg(F.count(F.lit(1)).alias("loaded_rows"))
+                     .withColumn("table_feed", F.lit("revenue_bookings")))
     deals = active_deals(t.deals)
     booked = bk.booked_revenue_by_account(deals, t.accounts)
     checks = {
-        "completeness": qa.check_completeness(t.feed_arrivals, t.rep_activity, t.deal_changes),
+        "completeness": qa.completeness_of(t.feed_arrivals,
+                                           activity_counts.unionByName(change_counts)),
         "timeliness": qa.check_timeliness(t.feed_arrivals, run_at_for(cycle_date)),
         "ranges": act.check_ranges(kept),
         "reconciliation": rc.reconcile_revenue(spons, booked),
     }
-    return activity, sponsorships, kept, spons, deals, checks
+    return Staged(kept, activity_excluded, spons, spons_excluded, deals, checks)
 
 
-def _exceptions(activity, sponsorships, changes_rejected, quota, checks,
-                kept: DataFrame) -> DataFrame:
+def _exceptions(staged: Staged, changes_rejected: DataFrame, quota: DataFrame) -> DataFrame:
     return qa.exception_log(
-        activity_excluded=activity.excluded, sponsorship_excluded=sponsorships.excluded,
+        activity_excluded=staged.activity_excluded,
+        sponsorship_excluded=staged.sponsorship_excluded,
         changes_rejected=changes_rejected, duplicate_quota=cm.duplicate_quota_keys(quota),
-        reconciliation=checks["reconciliation"], activity_kept=kept)
+        reconciliation=staged.checks["reconciliation"], activity_kept=staged.kept)
+
+
+def _gate_of(staged: Staged, arrivals: DataFrame, cycle_date: date) -> list[dict]:
+    c = staged.checks
+    return _gate(c["completeness"], c["timeliness"], c["ranges"], c["reconciliation"],
+                 arrivals, cycle_date)
 
 
 def weekly_cycle(spark: SparkSession, root: str, out_root: str,
@@ -102,15 +138,14 @@ def weekly_cycle(spark: SparkSession, root: str, out_root: str,
     run_id = run_id or f"weekly-{cycle_date.isoformat()}-{uuid.uuid4().hex[:8]}"
     run_dir = f"{out_root}/runs/{run_id}"
     t = Tables(spark, root)
-    activity, sponsorships, kept, spons, deals, checks = _common_checks(spark, t, run_dir,
-                                                                        cycle_date)
-    gate = _gate(checks["completeness"], checks["timeliness"], checks["ranges"],
-                 checks["reconciliation"], t.feed_arrivals, cycle_date)
+    staged = _stage(spark, t, run_dir, cycle_date)
+    kept, deals = staged.kept, staged.deals
+    gate = _gate_of(staged, t.feed_arrivals, cycle_date)
     publish = all(r["publish"] for r in gate)
     rejected = conform_deal_changes(t.deal_changes).rejected
     result = CycleResult(run_id, out_root, gate, publish)
     result.written["exception_log"] = write_exceptions(
-        _exceptions(activity, sponsorships, rejected, t.quota, checks, kept), out_root, run_id)
+        _exceptions(staged, rejected, t.quota), out_root, run_id)
     if publish:
         reps = t.reps
         reports = {
@@ -141,7 +176,7 @@ def monthly_cycle(spark: SparkSession, root: str, out_root: str,
     run_id = run_id or f"monthly-{cycle_date.isoformat()}-{uuid.uuid4().hex[:8]}"
     run_dir = f"{out_root}/runs/{run_id}"
     t = Tables(spark, root)
-    activity, sponsorships, kept, spons, _, checks = _common_checks(spark, t, run_dir, cycle_date)
+    staged = _stage(spark, t, run_dir, cycle_date)
     changes = conform_deal_changes(t.deal_changes)
     merged_path = write_table(merge_deal_changes(t.deals, changes.accepted, t.reps),
                               f"{run_dir}/cleansed/deals")
@@ -149,12 +184,11 @@ def monthly_cycle(spark: SparkSession, root: str, out_root: str,
     commission_path = write_table(ingest_commission(t.commission_feed),
                                   f"{run_dir}/cleansed/commission_feed")
     deals = active_deals(spark.read.parquet(merged_path))
-    gate = _gate(checks["completeness"], checks["timeliness"], checks["ranges"],
-                 checks["reconciliation"], t.feed_arrivals, cycle_date)
+    gate = _gate_of(staged, t.feed_arrivals, cycle_date)
     publish = all(r["publish"] for r in gate)
     result = CycleResult(run_id, out_root, gate, publish)
     result.written["exception_log"] = write_exceptions(
-        _exceptions(activity, sponsorships, changes.rejected, t.quota, checks, kept), out_root, run_id)
+        _exceptions(staged, changes.rejected, t.quota), out_root, run_id)
     if publish:
         reps, quota = t.reps, t.quota
         forecasts = spark.read.parquet(forecasts_path)
@@ -182,10 +216,9 @@ def publish_reports(spark: SparkSession, root: str, out_root: str,
     """The five named reports, written with headers only when the gate publishes."""
     run_id = f"publish-{cycle_date.isoformat()}-{uuid.uuid4().hex[:8]}"
     t = Tables(spark, root)
-    activity, sponsorships, kept, spons, deals, checks = _common_checks(
-        spark, t, f"{out_root}/runs/{run_id}", cycle_date)
-    gate = _gate(checks["completeness"], checks["timeliness"], checks["ranges"],
-                 checks["reconciliation"], t.feed_arrivals, cycle_date)
+    staged = _stage(spark, t, f"{out_root}/runs/{run_id}", cycle_date)
+    kept, deals = staged.kept, staged.deals
+    gate = _gate_of(staged, t.feed_arrivals, cycle_date)
     publish = all(r["publish"] for r in gate)
     result = CycleResult(run_id, out_root, gate, publish)
     if publish:
