@@ -29,7 +29,7 @@ from quotaline.operators.cleansing import (active_deals, cleanse_activity_lines,
                                            ingest_forecast)
 from quotaline.operators.deal_changes import conform_deal_changes, merge_deal_changes
 from quotaline.session import new_work_dir
-from quotaline.sources.sinks import write_exceptions, write_report, write_table
+from quotaline.sources.sinks import write_exceptions, write_reports, write_table
 from quotaline.sources.tables import Tables
 
 WEEKLY_CYCLE = date(2024, 12, 30)
@@ -159,8 +159,7 @@ def weekly_cycle(spark: SparkSession, root: str, out_root: str,
             "weekly_sales_progression_tracker_stale_deals": bk.stale_open_deals(
                 deals, act.account_engagement(kept), cycle_date),
         }
-        for name, df in reports.items():
-            result.written[name] = write_report(df, f"{out_root}/reports", name, fmt)
+        result.written.update(write_reports(reports, f"{out_root}/reports", fmt))
     return result
 
 
@@ -206,8 +205,7 @@ def monthly_cycle(spark: SparkSession, root: str, out_root: str,
             "monthly_commission_register_flat_rate": cm.flat_rate_commission(
                 spark.read.parquet(commission_path)),
         }
-        for name, df in reports.items():
-            result.written[name] = write_report(df, f"{out_root}/reports", name, fmt)
+        result.written.update(write_reports(reports, f"{out_root}/reports", fmt))
     return result
 
 
@@ -230,8 +228,7 @@ def publish_reports(spark: SparkSession, root: str, out_root: str,
             "monthly_forecasting_file": cm.forecast_variance(ingest_forecast(t.forecasts)),
             "monthly_commission_register": cm.commission_register(deals, reps),
         }
-        for name, df in reports.items():
-            result.written[name] = write_report(df, f"{out_root}/reports", name, fmt)
+        result.written.update(write_reports(reports, f"{out_root}/reports", fmt))
     return result
 
 

@@ -44,8 +44,10 @@ def build_session(master: str | None = None, app_name: str = "quotaline",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session has none (a local run or a test), a fresh folder is
-    created and registered, so every later call in the session agrees.
+    On a cluster the setting must name storage every executor can reach; a
+    session without it is refused. Only a local-mode session without the
+    setting (a laptop run) gets a fresh folder of its own, registered so every
+    later call in the session agrees.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -54,8 +56,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
-    else:
+    elif sc.master.startswith("local"):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="quotaline-"))
+    else:
+        raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
     return sc.getCheckpointDir().rstrip("/")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,3 +46,16 @@ def write_exceptions(df: DataFrame, root: str, run_id: str) -> str:
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy("run_id").parquet(path))
     return path
+
+
+def write_reports(reports: dict[str, DataFrame], root: str, fmt: str = "parquet",
+                  parallelism: int = 4) -> dict[str, str]:
+    """Write independent reports concurrently; returns name -> path.
+
+    Each write is its own Spark job; submitting them from a few threads lets
+    the scheduler overlap small jobs instead of leaving cores idle between them.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = {name: pool.submit(write_report, df, root, name, fmt)
+                   for name, df in reports.items()}
+        return {name: f.result() for name, f in futures.items()}
