@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotaline.functions.expressions import as_date, band, pct, shape, to_date_param
-from quotaline.operators.cleansing import ACTIVITY_MEASURES
 
 DEFAULT_AS_OF = date(2024, 12, 30)
 
@@ -350,6 +349,3 @@ def unmatched_activity_quota(activity: DataFrame, quota: DataFrame) -> DataFrame
     return shape(out, "rep_id string, activity_year int, activity_month int, "
                       "activity_rows bigint")
 
-
-def measure_columns() -> tuple[str, ...]:
-    return ACTIVITY_MEASURES

@@ -126,34 +126,39 @@ def merge_deal_changes(deals: DataFrame, accepted: DataFrame, reps: DataFrame) -
 
     A change replaces the deal when the deal is new or its ``updated_at`` is
     earlier than the change; names follow the (possibly new) owner from the
-    rep master and ``product_type`` is kept. Reapplying the same changes
-    gives the same table, and no deal is lost or duplicated (full outer
-    join on the unique key).
+    rep master and ``product_type`` is kept. One full outer join on the
+    unique deal id chooses every column at once, so no deal is lost or
+    duplicated and the change side is computed once; reapplying the same
+    changes gives the same table.
     """
     latest = latest_changes(accepted)
-    names = reps.select(F.col("rep_id").alias("n_rep_id"), F.col("rep_name").alias("n_rep_name"),
-                        F.col("manager_name").alias("n_manager_name"))
     d = deals.select(*DEAL_COLUMNS).alias("d")
     c = latest.alias("c")
     joined = d.join(c, F.col("d.deal_id") == F.col("c.deal_id"), "full_outer")
     take = F.col("c.deal_id").isNotNull() & (
         F.col("d.deal_id").isNull()
         | F.coalesce(F.col("d.updated_at") < F.col("c.modified_at"), F.lit(False)))
-    joined = joined.withColumn("_take", take)
-    changed = joined.where("_take").join(names, F.col("c.rep_id") == F.col("n_rep_id"), "left")
-    new_rows = changed.select(
-        F.col("c.deal_id").alias("deal_id"), F.col("c.account_id").alias("account_id"),
-        F.col("c.rep_id").alias("rep_id"), F.col("n_rep_name").alias("rep_name"),
-        F.col("n_manager_name").alias("manager_name"), F.col("c.region").alias("region"),
-        F.col("c.created_date").alias("created_date"),
-        F.col("c.booking_date").alias("booking_date"),
-        F.col("c.booking_value").alias("booking_value"),
-        F.col("c.booking_status").alias("booking_status"), F.col("c.stage").alias("stage"),
-        F.col("d.product_type").alias("product_type"),
-        F.col("c.record_status").alias("record_status"),
-        F.col("c.modified_at").alias("updated_at"))
-    kept = joined.where(~F.col("_take")).select(*[F.col(f"d.{x}").alias(x) for x in DEAL_COLUMNS])
-    return kept.unionByName(new_rows)
+    from_change = {"deal_id": "deal_id", "account_id": "account_id", "rep_id": "rep_id",
+                   "region": "region", "created_date": "created_date",
+                   "booking_date": "booking_date", "booking_value": "booking_value",
+                   "booking_status": "booking_status", "stage": "stage",
+                   "record_status": "record_status", "updated_at": "modified_at"}
+    picked = joined.select(
+        take.alias("_take"),
+        *[F.when(take, F.col(f"c.{src}")).otherwise(F.col(f"d.{out}")).alias(out)
+          for out, src in from_change.items()],
+        F.col("d.rep_name").alias("_old_rep_name"),
+        F.col("d.manager_name").alias("_old_manager_name"),
+        F.col("d.product_type").alias("product_type"))
+    names = reps.select(F.col("rep_id").alias("_n_rep_id"), F.col("rep_name").alias("_n_name"),
+                        F.col("manager_name").alias("_n_manager"))
+    named = picked.join(names, F.col("_take") & (F.col("rep_id") == F.col("_n_rep_id")), "left")
+    return named.select(
+        *[F.when(F.col("_take"), F.col("_n_name")).otherwise(F.col("_old_rep_name"))
+          .alias("rep_name") if x == "rep_name" else
+          F.when(F.col("_take"), F.col("_n_manager")).otherwise(F.col("_old_manager_name"))
+          .alias("manager_name") if x == "manager_name" else F.col(x)
+          for x in DEAL_COLUMNS])
 
 
 def stage_transitions(accepted: DataFrame) -> DataFrame:

@@ -107,18 +107,26 @@ def evaluate_win_model(deals: DataFrame, activity: DataFrame, accounts: DataFram
     model = _win_pipeline().fit(train)
     pred = model.transform(test).withColumn("p", vector_to_array("probability")[1])
     base = train.agg(F.avg("label")).first()[0]
-    eps = 1e-9
-    clip = lambda c: F.least(F.greatest(c, F.lit(eps)), F.lit(1 - eps))
-    loss = lambda p: -(F.col("label") * F.log(clip(p))
-                       + (1 - F.col("label")) * F.log(1 - clip(p)))
-    stats = pred.agg(F.avg(loss(F.col("p"))).alias("model"),
-                     F.avg(loss(F.lit(base))).alias("base"), F.count(F.lit(1)).alias("n")).first()
+    stats = pred.agg(F.avg(_log_loss(F.col("p"))).alias("model"),
+                     F.avg(_log_loss(F.lit(base))).alias("base"),
+                     F.count(F.lit(1)).alias("n")).first()
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
                                         metricName="areaUnderROC").evaluate(pred)
     return {"auc": auc, "log_loss": stats["model"], "base_log_loss": stats["base"],
             "rows": stats["n"]}
 
 
+def _log_loss(p: F.Column, eps: float = 1e-9) -> F.Column:
+    """Per-row log loss of probability ``p`` against the 0/1 ``label``."""
+    clipped = F.least(F.greatest(p, F.lit(eps)), F.lit(1 - eps))
+    return -(F.col("label") * F.log(clipped) + (1 - F.col("label")) * F.log(1 - clipped))
+
+
+def _month_index(d: str) -> F.Column:
+    """Months since year 0, so calendar neighbours differ by one."""
+    return F.year(d) * 12 + F.month(d) - 1
+
+
 FORECAST_FEATURES = ("won_0", "won_1", "won_2", "calls_0", "meetings_0", "proposals_0",
                      "quota_next", "month_of_year")
 
@@ -129,11 +137,10 @@ def rep_month_history(deals: DataFrame, activity: DataFrame, quota: DataFrame) -
     Months are indexed as year * 12 + month so lags and the target look at the
     calendar neighbour, not the previous row; a missing month counts as zero.
     """
-    month_index = lambda d: F.year(d) * 12 + F.month(d) - 1
     wins = (deals.where((F.col("booking_status") == WON) & F.col("booking_date").isNotNull())
-            .groupBy("rep_id", month_index("booking_date").alias("m"))
+            .groupBy("rep_id", _month_index("booking_date").alias("m"))
             .agg(F.sum("booking_value").cast("double").alias("won")))
-    acts = (activity.groupBy("rep_id", month_index("activity_date").alias("m"))
+    acts = (activity.groupBy("rep_id", _month_index("activity_date").alias("m"))
             .agg(F.sum("calls_made").cast("double").alias("calls"),
                  F.sum("meetings_booked").cast("double").alias("meetings"),
                  F.sum("proposals_sent").cast("double").alias("proposals")))

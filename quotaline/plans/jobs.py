@@ -302,7 +302,7 @@ def unknown_accounts_job(spark: SparkSession, root: str) -> DataFrame:
 def account_overview_job(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return rc.account_overview(t.accounts, ingest_sponsorships(t.sponsorships), _deals(t),
-                               _booked(t), act.account_engagement(_activity(t)))
+                               act.account_engagement(_activity(t)))
 
 
 # Quality checks -----------------------------------------------------------
