@@ -349,3 +349,17 @@ def unmatched_activity_quota(activity: DataFrame, quota: DataFrame) -> DataFrame
     return shape(out, "rep_id string, activity_year int, activity_month int, "
                       "activity_rows bigint")
 
+
+
+def audited_join(left: DataFrame, right: DataFrame, on: list[str]):
+    """Left join that also returns what did not match on either side.
+
+    Returns ``(joined, unmatched_left, orphan_right)``: every left row once per
+    match (or once with nulls), the left rows without a partner, and the right
+    rows no left row used. The audit sides are anti joins, so nothing is
+    collected; ``right`` should be unique on ``on`` for the join not to fan out.
+    """
+    joined = left.join(right, on, "left")
+    unmatched_left = left.join(right.select(*on), on, "left_anti")
+    orphan_right = right.join(left.select(*on), on, "left_anti")
+    return joined, unmatched_left, orphan_right

@@ -115,3 +115,33 @@ def split_sponsorships(raw: DataFrame) -> FeedSplit:
 
 def ingest_sponsorships(raw: DataFrame) -> DataFrame:
     return split_sponsorships(raw).kept
+
+
+@dataclass
+class Conformed:
+    """Rows in the declared types, and the fields that failed their cast."""
+
+    rows: DataFrame
+    failures: DataFrame  # one row per failed field: the line as JSON, column, raw text
+
+
+def conform(df: DataFrame, spec: dict[str, str], renames: dict[str, str] | None = None) -> Conformed:
+    """Keep the declared columns, rename them and cast each with ``try_cast``.
+
+    ``spec`` maps output column to Spark type; ``renames`` maps output column
+    to its source column when the names differ. A non-null value whose cast
+    fails becomes null in ``rows`` and is reported in ``failures``, so no
+    value disappears unlogged.
+    """
+    renames = renames or {}
+    src = {out: renames.get(out, out) for out in spec}
+    rows = df.select(*[F.col(src[out]).try_cast(t).alias(out) for out, t in spec.items()])
+    checks = [F.when(F.col(src[out]).isNotNull() & F.col(src[out]).try_cast(t).isNull(),
+                     F.struct(F.lit(out).alias("column_name"),
+                              F.col(src[out]).cast("string").alias("raw_value")))
+              for out, t in spec.items()]
+    line = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
+    failures = (df.select(line.alias("record"),
+                          F.explode(F.filter(F.array(*checks), lambda x: x.isNotNull())).alias("f"))
+                .select("record", "f.column_name", "f.raw_value"))
+    return Conformed(rows=rows, failures=failures)

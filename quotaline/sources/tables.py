@@ -36,19 +36,23 @@ class Tables:
         return load_table(self.spark, self.root, name)
 
 
-def read_feed(spark: SparkSession, path: str, schema: StructType | None = None,
+def read_feed(spark: SparkSession, path: str, schema: StructType | str | None = None,
               sep: str = ",", header: bool = True) -> DataFrame:
     """Read a delimited feed file or folder.
 
-    With a schema, lines that do not parse land in ``_corrupt_record`` instead
-    of failing the job, so the caller can send them to the exception log.
+    With a schema (a ``StructType`` or DDL text), lines that do not parse land
+    in ``_corrupt_record`` instead of failing the job, so the caller can send
+    them to the exception log; the header must name the declared columns.
     Without one, types are inferred (an extra pass over the data).
     """
     reader = spark.read.option("header", header).option("sep", sep)
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     corrupt = "_corrupt_record"
-    if corrupt not in schema.fieldNames():
+    if isinstance(schema, str):
+        if corrupt not in schema:
+            schema = f"{schema}, {corrupt} string"
+    elif corrupt not in schema.fieldNames():
         schema = StructType(list(schema.fields)).add(corrupt, "string")
     return (reader.schema(schema).option("mode", "PERMISSIVE")
             .option("columnNameOfCorruptRecord", corrupt)
