@@ -280,17 +280,19 @@ def manager_weekly_rollup(activity: DataFrame, reps: DataFrame) -> DataFrame:
                       "revenue decimal(28,2), call_to_close_pct double")
 
 
-def approx_accounts_touched(activity: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct accounts per rep-week (HyperLogLog++), exact row counts.
-
-    The sketch is merged map-side, so the shuffle carries one fixed-size
-    register array per rep-week and task whatever the volume. A relative
-    standard deviation of 2% (4,096 registers) keeps 95% of estimates within
-    about 4% and small counts near exact (linear counting).
+def approx_accounts_touched(activity: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct accounts per rep-week, exact row counts.
+
+    Uses Spark's HLL sketches (Apache DataSketches): a sketch keeps small sets
+    as exact hash coupons and switches to 2**lg_k registers only when a
+    rep-week grows large (about 0.8% standard error at lg_k 14), so a handful
+    of accounts is counted exactly and a large set within a small error.
+    Sketches merge map-side; the shuffle carries one bounded sketch per
+    rep-week and task whatever the volume.
     """
     out = activity.groupBy("rep_id", "week_start_date").agg(
         F.count(F.lit(1)).alias("activity_rows"),
-        F.approx_count_distinct("account_id", rsd).alias("accounts_touched"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("account_id", lg_k)).alias("accounts_touched"))
     return shape(out, "rep_id string, week_start_date date, activity_rows bigint, "
                       "accounts_touched bigint")
 
