@@ -35,27 +35,17 @@ from quotaline.sources.tables import Tables
 WEEKLY_CYCLE = date(2024, 12, 30)
 MONTHLY_CYCLE = date(2025, 1, 1)
 
-# The five published reports and the cadence that writes each.
-WEEKLY_REPORTS = ("weekly_rep_activity_dashboard", "weekly_sales_progression_tracker")
-MONTHLY_REPORTS = ("monthly_bookings_file", "monthly_forecasting_file",
-                   "monthly_commission_register")
-
 
 @dataclass
 class CycleResult:
+    """What a cycle decided and wrote: the gate's rows and each output's path."""
+
     run_id: str
     out_root: str
     gate: list[dict]
     publish: bool
     written: dict[str, str] = field(default_factory=dict)
 
-    def manifest(self, spark: SparkSession) -> DataFrame:
-        """One row per output of the run: what was written where, or held."""
-        rows = [(name, "written", path) for name, path in self.written.items()]
-        return spark.createDataFrame(
-            rows, "output string, status string, path string").withColumns({
-                "run_id": F.lit(self.run_id), "publish": F.lit(self.publish)})
-
 
 def run_at_for(cycle_date: date) -> datetime:
     """Checks of a cycle look at the feeds as of midnight UTC after its date."""

@@ -8,6 +8,8 @@ operators' defaults; call the operators directly to change them.
 
 from __future__ import annotations
 
+from datetime import date, datetime, time, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quotaline.operators import activity as act
@@ -334,9 +336,9 @@ def activity_feed_profile_job(spark: SparkSession, root: str) -> DataFrame:
     return qa.activity_feed_profile(_t(spark, root).rep_activity)
 
 
-def validation_gate_job(spark: SparkSession, root: str, cycle_date=qa.DEFAULT_CYCLE) -> DataFrame:
-    """The publish-or-hold verdict for one cycle; run_at is the day after it."""
-    from datetime import datetime, time, timedelta, timezone
+def validation_gate_job(spark: SparkSession, root: str,
+                        cycle_date: date = qa.DEFAULT_CYCLE) -> DataFrame:
+    """The publish-or-hold verdict for one cycle; run_at is midnight UTC after it."""
     t = _t(spark, root)
     run_at = datetime.combine(cycle_date + timedelta(days=1), time(0), tzinfo=timezone.utc)
     return qa.validation_gate(
