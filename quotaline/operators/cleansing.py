@@ -43,6 +43,19 @@ def ingest_activity(raw: DataFrame) -> DataFrame:
     return cleanse_activity_lines(distinct_lines(raw).where(kept_status()))
 
 
+def activity_for_reports(raw: DataFrame) -> DataFrame:
+    """Cleansed activity without ``notes``, for reports that never read it.
+
+    Lines are de-repeated on every other column plus a SHA-256 digest of
+    ``notes``, so the free-text column is hashed where it is read and never
+    crosses the shuffle; two lines merge only if their notes are equal (or
+    collide in SHA-256). Otherwise identical to :func:`ingest_activity`.
+    """
+    keyed = raw.withColumn("notes", F.sha2(F.col("notes"), 256))
+    lines = distinct_lines(keyed).where(kept_status())
+    return cleanse_activity_lines(lines).drop("notes")
+
+
 @dataclass
 class FeedSplit:
     """A feed split into the rows kept and the rows routed to the log."""

@@ -18,7 +18,8 @@ from quotaline.operators import commission as cm
 from quotaline.operators import models as ml
 from quotaline.operators import quality as qa
 from quotaline.operators import reconcile as rc
-from quotaline.operators.cleansing import (active_deals, distinct_forecasts, ingest_activity,
+from quotaline.operators.cleansing import (active_deals, activity_for_reports,
+                                           distinct_forecasts, ingest_activity,
                                            ingest_commission, ingest_forecast,
                                            ingest_sponsorships, split_activity,
                                            split_sponsorships)
@@ -33,7 +34,7 @@ def _t(spark: SparkSession, root: str) -> Tables:
 
 
 def _activity(t: Tables) -> DataFrame:
-    return ingest_activity(t.rep_activity)
+    return activity_for_reports(t.rep_activity)
 
 
 def _deals(t: Tables) -> DataFrame:
@@ -44,7 +45,7 @@ def _deals(t: Tables) -> DataFrame:
 
 def ingest_activity_feed_job(spark: SparkSession, root: str) -> DataFrame:
     """Cleansed activity: distinct kept lines, names trimmed, measures zero-filled."""
-    return _activity(_t(spark, root))
+    return ingest_activity(_t(spark, root).rep_activity)
 
 
 def ingest_commission_feed_job(spark: SparkSession, root: str) -> DataFrame:
