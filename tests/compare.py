@@ -23,7 +23,7 @@ def _norm(v):
     if isinstance(v, bool) or v is None:
         return v
     if isinstance(v, Decimal):
-        return float(v) if v == v.to_integral_value() and False else round(float(v), 4)
+        return round(float(v), 4)
     if isinstance(v, float):
         return float(f"{v:.9g}")
     if isinstance(v, int):
