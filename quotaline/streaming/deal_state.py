@@ -25,12 +25,18 @@ from quotaline.streaming.activity_files import read_batches, write_batch_partiti
 
 def start_deal_state(spark: SparkSession, landing: str, schema: StructType, changes: str,
                      rejected: str, checkpoint: str, max_files_per_trigger: int | None = None,
-                     available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the two streams: latest change per deal, and the rejected lines."""
-    reader = spark.readStream.schema(schema)
+                     available_now: bool = True,
+                     fmt: str = "parquet") -> tuple[StreamingQuery, StreamingQuery]:
+    """Start the two streams: latest change per deal, and the rejected lines.
+
+    ``fmt`` is the landing files' format (Parquet, or CSV with a header row).
+    """
+    reader = spark.readStream.schema(schema).format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    ruled = conform_lines(reader.parquet(landing))
+    ruled = conform_lines(reader.load(landing))
     accepted = ruled.where(F.col("rule").isNull()).select(*accepted_columns())
     latest = accepted.groupBy("deal_id").agg(latest_change_agg()).select("deal_id", "c.*")
 

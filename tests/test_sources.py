@@ -86,3 +86,41 @@ def test_csv_landing_stream_matches_batch(spark):
     assert got.count() == 2
     assert got.exceptAll(want.select(*got.columns)).count() == 0
     assert os.path.isdir(f"{work}/log")
+
+
+def test_csv_deal_export_stream_matches_batch_merge(spark):
+    from quotaline.operators.deal_changes import conform_deal_changes, merge_deal_changes
+    from quotaline.streaming.deal_state import current_deals, start_deal_state
+    work = tempfile.mkdtemp(prefix="deal-csv-")
+    os.makedirs(f"{work}/landing")
+    # A made-up raw export: padded id, a comma amount (rejected), a US date (rejected),
+    # a blank close date, a newer change to deal 1 and a brand-new deal 9.
+    _write(f"{work}/landing/export.csv",
+           "Opp_ID,Acct_ID,Owner_ID,Opp_Amt,Create_Date,Close_Date,Opp_Status,Opp_Stage,Region,"
+           "record_status,Modified_At,source_file\n"
+           " 1 ,A1,R1,100.00,2024-01-01,2024-02-01,Closed Won,Closed,NA,Active,2024-03-01 10:00:00,f1\n"
+           "2,A2,R1,\"1,000.00\",2024-01-01,,Open,Proposal,NA,Active,2024-03-01 10:00:00,f1\n"
+           "3,A3,R2,5,01/05/2024,,Open,Proposal,EMEA,Active,2024-03-01 10:00:00,f1\n"
+           "1,A1,R2,120.50,2024-01-01,2024-02-03,Closed Won,Closed,NA,Active,2024-03-02 09:00:00,f1\n"
+           "9,A9,R9,n/a,2024-02-01,,Open,Prospecting,LATAM,Active,2024-03-02 09:00:00,f1\n"
+           "10,A9,R9,,2024-02-01,,Open,Prospecting,LATAM,Test,2024-03-02 09:00:00,f1\n")
+    schema = ("Opp_ID string, Acct_ID string, Owner_ID string, Opp_Amt string, Create_Date string, "
+              "Close_Date string, Opp_Status string, Opp_Stage string, Region string, "
+              "record_status string, Modified_At string, source_file string")
+    raw = spark.read.option("header", True).schema(schema).csv(f"{work}/landing")
+    deals = R.deals(spark, [{"deal_id": 1, "updated_at": R.utc(2024, 2, 15)},
+                            {"deal_id": 2, "updated_at": R.utc(2024, 4, 1)}])
+    reps = R.reps(spark, [{"rep_id": "R1"}, {"rep_id": "R2"}])
+    queries = start_deal_state(spark, f"{work}/landing", raw.schema, f"{work}/changes",
+                               f"{work}/rejected", f"{work}/ckpt", fmt="csv")
+    for q in queries:
+        q.awaitTermination()
+    streamed = current_deals(spark, deals, f"{work}/changes", reps)
+    batch = merge_deal_changes(deals, conform_deal_changes(raw).accepted, reps)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    got = {r["deal_id"]: r for r in streamed.collect()}
+    assert got[1]["booking_value"] == Decimal("120.50") and got[1]["rep_name"] == "Rep 1"
+    assert got[2]["updated_at"] == deals.where("deal_id = 2").first()["updated_at"]
+    assert 9 not in got and 10 not in got and 3 not in got
+    rules = sorted(r["rule"] for r in spark.read.parquet(f"{work}/rejected").collect())
+    assert rules == ["bad_format", "bad_format", "bad_format", "excluded_status"]
