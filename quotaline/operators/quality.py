@@ -115,11 +115,28 @@ def _stage_rows(counts: DataFrame) -> DataFrame:
 
 def stage_row_counts(activity_raw: DataFrame, reps: DataFrame, warn: int = 1, alert: int = 5,
                      ranges: dict | None = None) -> DataFrame:
-    """Stage counts with the change from each previous stage, classified.
+    """Stage counts of the activity flow with the change from each previous stage."""
+    return classify_stage_changes(_stage_rows(stage_counts(activity_raw, reps, ranges)),
+                                  warn, alert)
 
-    The window runs over the four stage rows only.
+
+def counts_of_stages(stages: dict[str, DataFrame]) -> DataFrame:
+    """(stage, stage_order, row_count) for any named DataFrames, in the given order.
+
+    Each count is a global aggregate (partial counts per task, one final row).
+    """
+    parts = [df.agg(F.count(F.lit(1)).alias("row_count"))
+             .select(F.lit(name).alias("stage"), F.lit(i + 1).alias("stage_order"), "row_count")
+             for i, (name, df) in enumerate(stages.items())]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def classify_stage_changes(rows: DataFrame, warn: int = 1, alert: int = 5) -> DataFrame:
+    """Classify the change between consecutive stages of (stage, stage_order, row_count).
+
+    The change is judged unrounded on its absolute value, so growth alerts too;
+    the window runs over the stage rows only.
     """
-    rows = _stage_rows(stage_counts(activity_raw, reps, ranges))
     prev = F.lag("row_count").over(Window.orderBy("stage_order"))
     out = rows.withColumn("prev_count", prev).withColumn(
         "rows_delta", F.col("row_count") - F.col("prev_count"))

@@ -71,7 +71,8 @@ class Staged:
     checks: dict
 
 
-def _stage(spark: SparkSession, t: Tables, run_dir: str, cycle_date: date) -> Staged:
+def _stage(spark: SparkSession, t: Tables, run_dir: str, cycle_date: date,
+           deals: DataFrame | None = None) -> Staged:
     """Write distinct feed lines once, derive kept and excluded rows and the four checks.
 
     The activity feed is de-duplicated in one shuffle and written with its copy
@@ -95,7 +96,7 @@ def _stage(spark: SparkSession, t: Tables, run_dir: str, cycle_date: date) -> St
     change_counts = (t.deal_changes.groupBy("source_file")
                      .agg(F.count(F.lit(1)).alias("loaded_rows"))
                      .withColumn("table_feed", F.lit("revenue_bookings")))
-    deals = active_deals(t.deals)
+    deals = active_deals(t.deals if deals is None else deals)
     booked = bk.booked_revenue_by_account(deals, t.accounts)
     checks = {
         "completeness": qa.completeness_of(t.feed_arrivals,
@@ -165,14 +166,14 @@ def monthly_cycle(spark: SparkSession, root: str, out_root: str,
     run_id = run_id or f"monthly-{cycle_date.isoformat()}-{uuid.uuid4().hex[:8]}"
     run_dir = f"{out_root}/runs/{run_id}"
     t = Tables(spark, root)
-    staged = _stage(spark, t, run_dir, cycle_date)
     changes = conform_deal_changes(t.deal_changes)
     merged_path = write_table(merge_deal_changes(t.deals, changes.accepted, t.reps),
                               f"{run_dir}/cleansed/deals")
+    staged = _stage(spark, t, run_dir, cycle_date, deals=spark.read.parquet(merged_path))
     forecasts_path = write_table(ingest_forecast(t.forecasts), f"{run_dir}/cleansed/forecasts")
     commission_path = write_table(ingest_commission(t.commission_feed),
                                   f"{run_dir}/cleansed/commission_feed")
-    deals = active_deals(spark.read.parquet(merged_path))
+    deals = staged.deals
     gate = _gate_of(staged, t.feed_arrivals, cycle_date)
     publish = all(r["publish"] for r in gate)
     result = CycleResult(run_id, out_root, gate, publish)

@@ -307,3 +307,15 @@ def test_timeliness_edges(spark):
     assert set(out) == {"late", "missing"}
     assert out["late"]["minutes_late"] == 90 and out["late"]["status"] == "Late"
     assert out["missing"]["minutes_late"] is None and out["missing"]["action"] == "hold"
+
+
+def test_any_stages_can_be_counted_and_classified(spark):
+    base = spark.range(1000)
+    stages = {"read": base, "joined": base.where("id < 990"), "checked": base.where("id < 940"),
+              "grown": base.union(spark.range(5))}
+    out = _by(qa.classify_stage_changes(qa.counts_of_stages(stages)), "stage")
+    assert out["read"]["validation_status"] == "Source stage"
+    assert out["joined"]["validation_status"] == "OK"                  # exactly 1% down
+    assert out["checked"]["validation_status"].startswith("ALERT")      # 5.05% down
+    assert out["grown"]["validation_status"].startswith("ALERT")        # growth counts
+    assert out["grown"]["delta_pct"] == 6.91
