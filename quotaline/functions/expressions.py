@@ -142,6 +142,27 @@ def band(value: Column, cuts: Sequence[tuple[float, str]], default: str,
     return expr.otherwise(default) if expr is not None else F.lit(default)
 
 
+def utc_midnight(day: str | Column) -> Column:
+    """The instant at 00:00 UTC of a date, whatever the session time zone."""
+    d = col_of(day)
+    return F.make_timestamp(F.year(d), F.month(d), F.dayofmonth(d), F.lit(0), F.lit(0),
+                            F.lit(0), F.lit("UTC"))
+
+
+def utc_date(instant: str | Column) -> Column:
+    """The calendar date in UTC of an instant, whatever the session time zone."""
+    return F.to_date(F.to_utc_timestamp(col_of(instant), F.current_timezone()))
+
+
+def utc_instant(wall_clock: Column) -> Column:
+    """Read a timestamp parsed from UTC wall-clock text as that UTC instant.
+
+    Parsing follows the session time zone; shifting by it makes the text mean
+    UTC, and is a no-op when the session already runs in UTC.
+    """
+    return F.from_utc_timestamp(wall_clock, F.current_timezone())
+
+
 def as_date(d: date | str) -> Column:
     return F.lit(d if isinstance(d, date) else date.fromisoformat(d)).cast("date")
 

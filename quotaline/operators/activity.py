@@ -15,7 +15,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotaline.functions.expressions import as_date, band, pct, shape, to_date_param
+from quotaline.functions.expressions import (as_date, band, pct, shape, to_date_param,
+                                             utc_date, utc_midnight)
 
 DEFAULT_AS_OF = date(2024, 12, 30)
 
@@ -298,8 +299,8 @@ def approx_accounts_touched(activity: DataFrame, lg_k: int = 14) -> DataFrame:
 
 
 def late_cutoff(days_after_week: int) -> Column:
-    """Midnight UTC of week_start_date + days (the session runs in UTC)."""
-    return F.date_add("week_start_date", days_after_week).cast("timestamp")
+    """Midnight UTC of week_start_date + days."""
+    return utc_midnight(F.date_add("week_start_date", days_after_week))
 
 
 def is_late(days_after_week: int = 14) -> Column:
@@ -310,7 +311,7 @@ def late_activity_rows(activity: DataFrame) -> DataFrame:
     """Rows delivered in a later file than the one right after their week."""
     out = activity.where(is_late(14)).groupBy("source_file", "week_start_date").agg(
         F.count(F.lit(1)).alias("late_rows"),
-        F.max(F.datediff(F.to_date("loaded_at"), F.date_add("week_start_date", 7)))
+        F.max(F.datediff(utc_date("loaded_at"), F.date_add("week_start_date", 7)))
         .alias("max_days_late"))
     return shape(out, "source_file string, week_start_date date, late_rows bigint, "
                       "max_days_late int")

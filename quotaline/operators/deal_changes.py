@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotaline.functions.expressions import EXCLUDED_STATUSES, clean_text, distinct_lines
+from quotaline.functions.expressions import (EXCLUDED_STATUSES, clean_text, distinct_lines,
+                                             utc_instant)
 
 RAW_COLUMNS = ("Opp_ID", "Acct_ID", "Owner_ID", "Opp_Amt", "Create_Date", "Close_Date",
                "Opp_Status", "Opp_Stage", "Region", "record_status", "Modified_At",
@@ -62,9 +63,8 @@ def conform_lines(lines: DataFrame) -> DataFrame:
                           .when(amount_ok, F.col("Opp_Amt").try_cast("decimal(18,2)")),
         "created_date": _parsed_day(F.col("Create_Date")),
         "booking_date": _parsed_day(F.col("Close_Date")),
-        "modified_at": F.when(F.col("Modified_At").rlike(INSTANT),
-                              F.try_to_timestamp(F.col("Modified_At"),
-                                                 F.lit("yyyy-MM-dd HH:mm:ss"))),
+        "modified_at": F.when(F.col("Modified_At").rlike(INSTANT), utc_instant(
+            F.try_to_timestamp(F.col("Modified_At"), F.lit("yyyy-MM-dd HH:mm:ss")))),
     })
     bad_format = (F.col("deal_id").isNull()
                   | F.col("booking_value").isNull()

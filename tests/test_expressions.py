@@ -68,3 +68,23 @@ def test_clean_text_strips_unicode_space(spark):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r["c"] for r in df.select(clean_text("v").alias("c")).collect()]
     assert got == ["Ana", "Bo", "Cy", None, None, None, "NA", "Dé E"]
+
+
+def test_utc_semantics_do_not_follow_the_session_zone(spark):
+    from datetime import datetime, timezone
+    from quotaline.functions.expressions import utc_date, utc_instant, utc_midnight
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        df = spark.createDataFrame([(datetime(2024, 12, 16, 2, 30, tzinfo=timezone.utc),
+                                     "2024-03-01 10:00:00")], "t timestamp, s string")
+        row = df.select(utc_date("t").alias("d"),
+                        F.unix_micros(utc_midnight(F.lit("2024-12-16").cast("date"))).alias("m"),
+                        utc_instant(F.to_timestamp("s")).alias("u")).first()
+        assert str(row["d"]) == "2024-12-16"
+        assert row["m"] == int(datetime(2024, 12, 16, tzinfo=timezone.utc).timestamp()) * 10 ** 6
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        assert df.select(utc_instant(F.to_timestamp("s")).alias("u")).first()["u"] \
+            == datetime(2024, 3, 1, 10)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
