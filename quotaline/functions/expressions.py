@@ -121,6 +121,15 @@ def distinct_lines(df: DataFrame) -> DataFrame:
     return df.repartition(*df.columns).dropDuplicates()
 
 
+def hash_text(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Replace long free-text columns by their SHA-256 digest (null stays null).
+
+    For line-level grouping that never outputs the text: equal texts keep equal
+    digests, and only the digest crosses the shuffle.
+    """
+    return df.withColumns({c: F.sha2(F.col(c), 256) for c in cols if c in df.columns})
+
+
 def line_copies(df: DataFrame, name: str = "copies") -> DataFrame:
     """Distinct lines with their number of occurrences (one shuffle on the line)."""
     return df.repartition(*df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias(name))

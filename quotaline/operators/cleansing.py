@@ -14,8 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotaline.functions.expressions import (clean_text, distinct_lines, fill_zero, kept_status,
-                                             line_copies)
+from quotaline.functions.expressions import (clean_text, distinct_lines, fill_zero, hash_text,
+                                             kept_status, line_copies)
 
 ACTIVITY_COUNTS = ("calls_made", "meetings_booked", "proposals_sent", "deals_closed")
 ACTIVITY_MEASURES = ACTIVITY_COUNTS + ("booking_value",)
@@ -51,8 +51,7 @@ def activity_for_reports(raw: DataFrame) -> DataFrame:
     crosses the shuffle; two lines merge only if their notes are equal (or
     collide in SHA-256). Otherwise identical to :func:`ingest_activity`.
     """
-    keyed = raw.withColumn("notes", F.sha2(F.col("notes"), 256))
-    lines = distinct_lines(keyed).where(kept_status())
+    lines = distinct_lines(hash_text(raw, ["notes"])).where(kept_status())
     return cleanse_activity_lines(lines).drop("notes")
 
 

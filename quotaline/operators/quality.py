@@ -14,7 +14,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotaline.functions.expressions import clean_text, kept_status, line_copies, pct, shape
+from quotaline.functions.expressions import (clean_text, hash_text, kept_status, line_copies,
+                                             pct, shape)
 from quotaline.operators.activity import range_violations, is_late
 from quotaline.operators.cleansing import ACTIVITY_MEASURES
 
@@ -92,7 +93,7 @@ def stage_counts(activity_raw: DataFrame, reps: DataFrame, ranges: dict | None =
     counts, flagged (kept, in range, rep known) and summed. The rep master
     is reduced to distinct ids before the join, so no line is multiplied.
     """
-    copies = line_copies(activity_raw, "_copies")
+    copies = line_copies(hash_text(activity_raw, ["notes"]), "_copies")
     filled = copies.withColumns({c: F.coalesce(F.col(c), F.lit(0).cast(copies.schema[c].dataType))
                                  for c in ACTIVITY_MEASURES})
     known = reps.select("rep_id").distinct().withColumn("_known", F.lit(True))
@@ -168,13 +169,13 @@ def check_min_rows(activity_raw: DataFrame, reps: DataFrame,
 
 def repeated_feed_rows(activity_raw: DataFrame) -> DataFrame:
     """Lines delivered more than once verbatim, with their copy counts."""
-    out = line_copies(activity_raw).where(F.col("copies") >= 2)
+    out = line_copies(hash_text(activity_raw, ["notes"])).where(F.col("copies") >= 2)
     return shape(out, "activity_id bigint, source_file string, copies bigint")
 
 
 def activity_feed_profile(activity_raw: DataFrame, ranges: dict | None = None) -> DataFrame:
     """Per weekly file: lines, repeats, exclusions, kept rows and their defects."""
-    copies = line_copies(activity_raw, "_copies")
+    copies = line_copies(hash_text(activity_raw, ["notes"]), "_copies")
     kept = kept_status()
     any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in ACTIVITY_MEASURES])
     filled = copies.withColumns({"_kept": kept, "_null": any_null})
