@@ -140,11 +140,15 @@ def weekly_cycle(spark: SparkSession, root: str, out_root: str,
     if publish:
         reps = t.reps
         reports = {
-            "weekly_rep_activity_dashboard": act.weekly_rep_dashboard(kept, reps),
-            "weekly_rep_activity_dashboard_kpis": act.weekly_rep_kpis(kept, reps, cycle_date),
-            "weekly_rep_activity_dashboard_leaderboard": act.rep_leaderboard(kept, reps,
-                                                                             cycle_date),
-            "weekly_sales_progression_tracker": act.weekly_activity_trend(kept, reps),
+            "weekly_rep_activity_dashboard": (act.weekly_rep_dashboard(kept, reps),
+                                              ["week_start_date", "rep_id"]),
+            "weekly_rep_activity_dashboard_kpis": (act.weekly_rep_kpis(kept, reps, cycle_date),
+                                                   [F.desc("week_start_date"),
+                                                    F.desc("total_closed")]),
+            "weekly_rep_activity_dashboard_leaderboard": (
+                act.rep_leaderboard(kept, reps, cycle_date), ["manager_name", "team_rank"]),
+            "weekly_sales_progression_tracker": (act.weekly_activity_trend(kept, reps),
+                                                 ["rep_id", F.desc("week_start_date")]),
             "weekly_sales_progression_tracker_declines": act.declining_activity(kept, reps,
                                                                                 cycle_date),
             "weekly_sales_progression_tracker_stale_deals": bk.stale_open_deals(
@@ -184,13 +188,17 @@ def monthly_cycle(spark: SparkSession, root: str, out_root: str,
         forecasts = spark.read.parquet(forecasts_path)
         as_of = cycle_date - timedelta(days=1)
         reports = {
-            "monthly_bookings_file": bk.monthly_bookings(deals, quota, reps),
+            "monthly_bookings_file": (bk.monthly_bookings(deals, quota, reps),
+                                      ["yr", "mn", F.desc("monthly_value")]),
             "monthly_bookings_file_team_share": bk.team_bookings_share(deals, reps, as_of),
             "monthly_bookings_file_cohorts": bk.deal_cohorts(deals),
             "monthly_bookings_file_region_quarter": bk.region_quarter_rollup(deals),
-            "monthly_forecasting_file": cm.forecast_variance(forecasts),
+            "monthly_forecasting_file": (cm.forecast_variance(forecasts),
+                                         [F.desc("forecast_month"),
+                                          F.desc(F.abs(F.col("cy_variance_pct")))]),
             "monthly_forecasting_file_managers": cm.manager_forecast_rollup(forecasts),
-            "monthly_commission_register": cm.commission_register(deals, reps),
+            "monthly_commission_register": (cm.commission_register(deals, reps),
+                                            ["yr", "mn", F.desc("commission_earned")]),
             "monthly_commission_register_consistent": bk.consistent_performers(
                 deals, quota, reps, as_of),
             "monthly_commission_register_flat_rate": cm.flat_rate_commission(
@@ -213,11 +221,15 @@ def publish_reports(spark: SparkSession, root: str, out_root: str,
     if publish:
         reps, quota = t.reps, t.quota
         reports = {
-            "weekly_rep_activity_dashboard": act.weekly_rep_dashboard(kept, reps),
-            "weekly_sales_progression_tracker": act.weekly_activity_trend(kept, reps),
-            "monthly_bookings_file": bk.monthly_bookings(deals, quota, reps),
+            "weekly_rep_activity_dashboard": (act.weekly_rep_dashboard(kept, reps),
+                                              ["week_start_date", "rep_id"]),
+            "weekly_sales_progression_tracker": (act.weekly_activity_trend(kept, reps),
+                                                 ["rep_id", F.desc("week_start_date")]),
+            "monthly_bookings_file": (bk.monthly_bookings(deals, quota, reps),
+                                      ["yr", "mn", F.desc("monthly_value")]),
             "monthly_forecasting_file": cm.forecast_variance(ingest_forecast(t.forecasts)),
-            "monthly_commission_register": cm.commission_register(deals, reps),
+            "monthly_commission_register": (cm.commission_register(deals, reps),
+                                            ["yr", "mn", F.desc("commission_earned")]),
         }
         result.written.update(write_reports(reports, f"{out_root}/reports", fmt))
     return result

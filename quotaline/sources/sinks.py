@@ -48,14 +48,18 @@ def write_exceptions(df: DataFrame, root: str, run_id: str) -> str:
     return path
 
 
-def write_reports(reports: dict[str, DataFrame], root: str, fmt: str = "parquet",
+def write_reports(reports: dict, root: str, fmt: str = "parquet",
                   parallelism: int = 4) -> dict[str, str]:
     """Write independent reports concurrently; returns name -> path.
 
-    Each write is its own Spark job; submitting them from a few threads lets
-    the scheduler overlap small jobs instead of leaving cores idle between them.
+    Values are a DataFrame or a ``(DataFrame, order_by)`` pair. Each write is
+    its own Spark job; submitting them from a few threads lets the scheduler
+    overlap small jobs instead of leaving cores idle between them.
     """
+    def one(name, value):
+        df, order = value if isinstance(value, tuple) else (value, None)
+        return write_report(df, root, name, fmt, order_by=order)
+
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        futures = {name: pool.submit(write_report, df, root, name, fmt)
-                   for name, df in reports.items()}
+        futures = {name: pool.submit(one, name, value) for name, value in reports.items()}
         return {name: f.result() for name, f in futures.items()}
