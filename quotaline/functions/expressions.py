@@ -9,7 +9,7 @@ six-place rounding of Spark's decimal division.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -172,6 +172,15 @@ def utc_instant(wall_clock: Column) -> Column:
     return F.from_utc_timestamp(wall_clock, F.current_timezone())
 
 
+def utc_literal(value: datetime | str) -> Column:
+    """A timestamp literal; naive values and ISO text without an offset mean UTC."""
+    if isinstance(value, str):
+        value = datetime.fromisoformat(value)
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=timezone.utc)
+    return F.lit(value).cast("timestamp")
+
+
 def as_date(d: date | str) -> Column:
     return F.lit(d if isinstance(d, date) else date.fromisoformat(d)).cast("date")
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotaline.functions.expressions import (clean_text, hash_text, kept_status, line_copies,
-                                             pct, shape)
+                                             pct, shape, utc_literal)
 from quotaline.operators.activity import range_violations, is_late
 from quotaline.operators.cleansing import ACTIVITY_MEASURES
 
@@ -27,18 +27,10 @@ ALERT = "ALERT: >5% row change - investigate"
 WARNING = "WARNING: >1% row change - review"
 
 
-def _ts(value: datetime | str) -> F.Column:
-    if isinstance(value, str):
-        value = datetime.fromisoformat(value)
-    if value.tzinfo is None:
-        value = value.replace(tzinfo=timezone.utc)
-    return F.lit(value).cast("timestamp")
-
-
 def check_timeliness(arrivals: DataFrame, run_at: datetime | str = DEFAULT_RUN_AT) -> DataFrame:
     """Files that arrived after their deadline, or not at all by ``run_at``."""
     late = F.col("arrived_at") > F.col("due_at")
-    missing = F.col("arrived_at").isNull() & (F.col("due_at") <= _ts(run_at))
+    missing = F.col("arrived_at").isNull() & (F.col("due_at") <= utc_literal(run_at))
     minutes = F.floor((F.unix_micros("arrived_at") - F.unix_micros("due_at")) / F.lit(60_000_000))
     out = (arrivals.where(late | missing)
            .withColumns({"minutes_late": F.when(late, minutes),
