@@ -71,3 +71,24 @@ def test_held_cycle_leaves_published_reports_untouched(spark, data_dir):
     fresh = spark.read.parquet(f"{out}/exception_log")
     assert fresh.where(F.col("run_id") == "run-b").count() == run_b_rows
     assert fresh.where(F.col("run_id") == "run-a").count() > 0
+
+
+def test_monthly_cycle_merges_deal_changes_and_publishes(spark, data_dir):
+    root = tempfile.mkdtemp(prefix="monthly-root-")
+    src = f"{data_dir}/sf0.001"
+    for name in TABLES:
+        if name != "feed_arrivals":
+            spark.read.parquet(table_path(src, name)).write.parquet(table_path(root, name))
+    # A made-up manifest with nothing due in the cycle: every check that holds passes.
+    R.arrivals(spark, [{"file_name": "elsewhere.csv", "cycle_date": date(2024, 6, 3),
+                        "arrived_at": utc(2024, 6, 3, 5)}]).write.parquet(
+        table_path(root, "feed_arrivals"))
+    out = tempfile.mkdtemp(prefix="monthly-out-")
+    result = cycles.monthly_cycle(spark, root, out, cycle_date=date(2025, 1, 1), run_id="m-1")
+    assert result.publish
+    for name in ("monthly_bookings_file", "monthly_forecasting_file", "monthly_commission_register"):
+        assert name in result.written
+        assert spark.read.option("header", True).csv(result.written[name]).count() > 0
+    merged = spark.read.parquet(f"{out}/runs/m-1/cleansed/deals")
+    assert merged.count() == merged.select("deal_id").distinct().count()
+    assert merged.count() >= spark.read.parquet(table_path(root, "deals")).count()
