@@ -397,3 +397,39 @@ def pipeline_by_stage(deals: DataFrame, as_of: date | str = DEFAULT_AS_OF) -> Da
     return shape(out, "region string, stage string, open_deals bigint, "
                       "open_value decimal(28,2), avg_age_days double, "
                       "closing_this_quarter decimal(28,2)")
+
+
+def rep_quota_pacing(deals: DataFrame, quota: DataFrame, reps: DataFrame,
+                     as_of: date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Month-to-date won bookings against the month's quota pro-rated to as_of.
+
+    One row per rep with a quota line for as_of's month. The pro-rated quota is
+    quota x elapsed days / days in the month (rounded to cents); pacing_pct
+    compares won bookings with it exactly, and on_pace is true when they reach it.
+    """
+    as_of = to_date_param(as_of)
+    start = date(as_of.year, as_of.month, 1)
+    nxt = date(as_of.year + as_of.month // 12, as_of.month % 12 + 1, 1)
+    elapsed, days = as_of.day, (nxt - start).days
+    q = (quota_months(quota)
+         .where((F.col("quota_year") == as_of.year) & (F.col("quota_month") == as_of.month))
+         .select("rep_id", "quota"))
+    mtd = (won(deals).where((F.col("booking_date") >= as_date(start))
+                            & (F.col("booking_date") <= as_date(as_of)))
+           .groupBy("rep_id").agg(F.sum("booking_value").alias("mtd_won")))
+    scaled_quota = F.col("quota") * F.lit(elapsed)
+    scaled_won = F.col("mtd_won") * F.lit(days)
+    out = (q.join(mtd, "rep_id", "left")
+           .withColumn("mtd_won", F.coalesce("mtd_won", F.lit(0).cast("decimal(28,2)")))
+           .withColumns({
+               "days_elapsed": F.lit(elapsed), "days_in_month": F.lit(days),
+               "prorated_quota": exact_mean_decimal(scaled_quota, F.lit(days), 2,
+                                                    "decimal(18,2)"),
+               "pacing_pct": pct(scaled_won, scaled_quota),
+               "on_pace": scaled_won >= scaled_quota,
+           }))
+    out = with_rep_names(out, reps)
+    return shape(out, "rep_id string, rep_name string, manager_name string, "
+                      "quota decimal(18,2), mtd_won decimal(28,2), days_elapsed int, "
+                      "days_in_month int, prorated_quota decimal(18,2), pacing_pct double, "
+                      "on_pace boolean")

@@ -287,7 +287,27 @@ FROM (
 ) p
 """
 
+# as_of 2024-12-30: 30 of December's 31 days have elapsed.
+REP_QUOTA_PACING = with_ctes(ACTIVE_DEALS, QUOTA_MONTHS, f"""
+paced AS (
+  SELECT q.rep_id, q.quota, coalesce(w.mtd_won, 0) AS mtd_won
+  FROM quota_months q
+  LEFT JOIN (SELECT rep_id, sum(booking_value) AS mtd_won FROM active_deals
+             WHERE {_WON} AND booking_date >= DATE '2024-12-01'
+               AND booking_date <= DATE '2024-12-30'
+             GROUP BY rep_id) w ON w.rep_id = q.rep_id
+  WHERE q.quota_year = 2024 AND q.quota_month = 12
+)""") + f"""
+SELECT p.rep_id, r.rep_name, r.manager_name, p.quota, p.mtd_won, 30 AS days_elapsed,
+       31 AS days_in_month,
+       {exact_mean_decimal('p.quota * 30', '31', 2, 'DECIMAL(18,2)')} AS prorated_quota,
+       {pct('p.mtd_won * 31', 'p.quota * 30')} AS pacing_pct,
+       p.mtd_won * 31 >= p.quota * 30 AS on_pace
+FROM paced p LEFT JOIN reps r ON r.rep_id = p.rep_id
+"""
+
 ORACLES = {
+    "rep_quota_pacing": REP_QUOTA_PACING,
     "pipeline_by_stage": PIPELINE_BY_STAGE,
     "monthly_bookings": MONTHLY_BOOKINGS,
     "team_bookings_share": TEAM_BOOKINGS_SHARE,

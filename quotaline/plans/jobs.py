@@ -388,3 +388,9 @@ def pipeline_by_stage_job(spark: SparkSession, root: str) -> DataFrame:
 def forecast_bias_by_rep_job(spark: SparkSession, root: str) -> DataFrame:
     """Per rep, how far CY and FB forecasts run above or below actuals."""
     return cm.forecast_bias_by_rep(distinct_forecasts(_t(spark, root).forecasts))
+
+
+def rep_quota_pacing_job(spark: SparkSession, root: str) -> DataFrame:
+    """Month-to-date won bookings per rep against the pro-rated monthly quota."""
+    t = _t(spark, root)
+    return bk.rep_quota_pacing(_deals(t), t.quota, t.reps)

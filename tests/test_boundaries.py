@@ -319,3 +319,19 @@ def test_any_stages_can_be_counted_and_classified(spark):
     assert out["checked"]["validation_status"].startswith("ALERT")      # 5.05% down
     assert out["grown"]["validation_status"].startswith("ALERT")        # growth counts
     assert out["grown"]["delta_pct"] == 6.91
+
+
+def test_quota_pacing_is_exact_at_the_boundary(spark):
+    d = R.deals(spark, [
+        {"rep_id": "EVEN", "booking_date": date(2024, 12, 10), "booking_value": money(3000)},
+        {"rep_id": "SHORT", "booking_date": date(2024, 12, 10), "booking_value": money(2999.99)},
+        {"rep_id": "EVEN", "booking_date": date(2024, 12, 31), "booking_value": money(500)},
+    ])
+    q = R.quota(spark, [{"rep_id": r, "quota_year": 2024, "quota_month": 12,
+                         "monthly_quota": money(3100)} for r in ("EVEN", "SHORT", "NONE")])
+    out = _by(bk.rep_quota_pacing(d, q, R.reps(spark, [{"rep_id": "EVEN"}]), AS_OF), "rep_id")
+    assert out["EVEN"]["prorated_quota"] == Decimal("3000.00")   # 3,100 x 30 / 31
+    assert out["EVEN"]["pacing_pct"] == 100.0 and out["EVEN"]["on_pace"] is True
+    assert out["EVEN"]["mtd_won"] == Decimal("3000.00")          # the 31st is after as_of
+    assert out["SHORT"]["on_pace"] is False and out["SHORT"]["pacing_pct"] == 100.0
+    assert out["NONE"]["mtd_won"] == Decimal("0.00") and out["NONE"]["pacing_pct"] == 0.0
