@@ -8,27 +8,26 @@ from pyspark.sql import functions as F
 from quotaline.llm.staging import staged
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Point every larger neighbour of a node at the node's smallest neighbour."""
-    both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))
-    return (both.where("b > a").join(least, "a")
-            .select(F.col("b").alias("a"), F.col("root").alias("b")).distinct())
+def _contract(edges: DataFrame) -> DataFrame:
+    """One round over edges (a, b) with a > b: skip to the next root, then join roots that share a node.
 
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Point a node and its smaller neighbours at the smallest of them."""
-    least = edges.groupBy("a").agg(F.min("b").alias("root"))
-    moved = edges.join(least, "a").where("b <> root").select(F.col("b").alias("a"), F.col("root").alias("b"))
-    return moved.union(least.select("a", F.col("root").alias("b"))).distinct()
+    Both steps aggregate a node's neighbours before the join, so a node with very
+    many neighbours costs one row per task.
+    """
+    least = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))
+    jumped = (edges.join(least, F.col("b") == F.col("node"), "left")
+              .select("a", F.coalesce("root", "b").alias("b")))
+    least = jumped.groupBy("a").agg(F.min("b").alias("root"))
+    others = jumped.join(least, "a").where("b <> root").select(F.col("b").alias("a"), F.col("root").alias("b"))
+    return least.select("a", F.col("root").alias("b")).union(others).distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map every node of ``edges`` (a, b) to the smallest node it can reach.
 
     Returns (node, root) without the roots themselves; loops and null ends are
-    ignored. Stars are contracted until no edge changes, which takes few passes
-    even for long chains, and only edges ever move between executors.
+    ignored. Rounds go on until no edge changes, which takes few even for
+    long chains, and only edges ever move between executors.
     """
     oriented = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     current, seen = staged(oriented.distinct(), "components"), None
@@ -37,4 +36,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if state == seen:
             return current.select(F.col("a").alias("node"), F.col("b").alias("root"))
         seen = state
-        current = staged(_small_star(_large_star(current)), "components")
+        current = staged(_contract(current), "components")
