@@ -64,7 +64,8 @@ def archive(records: list[bytes]) -> bytes:
     except zstandard.ZstdError:  # too few or too equal records: their first bytes serve as they are
         trained = zstandard.ZstdCompressionDict(b"".join(records)[:DICTIONARY_BYTES], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     content = trained.as_bytes()
-    compressor = zstandard.ZstdCompressor(dict_data=trained)
+    trained.precompute_compress(level=3)  # digested once, not for each record
+    compressor = zstandard.ZstdCompressor(level=3, dict_data=trained)
     return b"".join([struct.pack("<II", DICTIONARY_FRAME, len(content)), content, *map(compressor.compress, records)])
 
 
