@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import re
+import struct
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -67,7 +68,8 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.words.encode_ordinary(text), "<u4").tobytes()
+        ids = self.words.encode_ordinary(text)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
         if self.tokenizer:
