@@ -37,7 +37,7 @@ def whole_units(c: str | Column, scale: int = UNIT_SCALE) -> Column:
 
 
 def rounded_quotient(n: Column, d: Column, factor: int) -> Column:
-    """round(n * factor / d), half away from zero, as a long; n and d whole.
+    """round(n * factor / d), half away from zero, as ``decimal(38,0)``; n and d whole.
 
     Null when d is 0 or null.
     """
@@ -45,9 +45,9 @@ def rounded_quotient(n: Column, d: Column, factor: int) -> Column:
     d_safe = F.when(d != 0, d)
     num = (F.lit(2).cast(big) * F.abs(n) * F.lit(factor).cast(big) + F.abs(d_safe)).cast(big)
     den = (F.lit(2).cast(big) * F.abs(d_safe)).cast(big)
-    magnitude = F.call_function("div", num, den)
-    sign = (F.signum(n).cast("int") * F.signum(d_safe).cast("int")).cast("long")
-    return sign * magnitude
+    magnitude = ((num - num % den) / den).cast(big)  # exact; integer division would end at 64 bits
+    sign = (F.signum(n).cast("int") * F.signum(d_safe).cast("int")).cast(big)
+    return (sign * magnitude).cast(big)
 
 
 def pct(n: str | Column, d: str | Column, scale: int = 2) -> Column:

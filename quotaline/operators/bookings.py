@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from quotaline.functions.expressions import (LOST, WON, as_date, band, between_dates,
                                               exact_mean, exact_mean_decimal, is_open, pct,
-                                              quarter_bounds, ratio_units, shape,
+                                              quarter_bounds, ratio_units,
+                                              rounded_quotient, shape,
                                               to_date_param, year_bounds)
 from quotaline.operators.activity import DEFAULT_AS_OF, quota_months, with_rep_names
 
@@ -135,8 +136,9 @@ def consistent_performers(deals: DataFrame, quota: DataFrame, reps: DataFrame,
                           as_of: date | str = DEFAULT_AS_OF, min_months: int = 3) -> DataFrame:
     """Reps on quota in every month of the year in which they won deals.
 
-    Attainment is the mean of the monthly ratios: each ratio is taken to
-    nine decimals exactly, then averaged and rounded once.
+    Attainment is the mean of the monthly ratios: each ratio is taken to nine
+    decimals and their mean to eight, where cut-off thirds add up again, and
+    that is rounded to one.
     """
     start, end = year_bounds(to_date_param(as_of))
     actual = (won(deals).where(between_dates("booking_date", start, end))
@@ -158,8 +160,9 @@ def consistent_performers(deals: DataFrame, quota: DataFrame, reps: DataFrame,
     out = (per_rep.where((F.col("months_on_target") == F.col("months_with_data"))
                          & (F.col("months_with_data") >= min_months))
            .withColumns({
-               "avg_attainment_pct": exact_mean(
-                   "_ratio_sum", F.col("_ratio_n").cast("decimal(38,0)") * F.lit(scale), 1),
+               "avg_attainment_pct": rounded_quotient(
+                   rounded_quotient(F.col("_ratio_sum"), F.col("_ratio_n") * F.lit(10), 1),
+                   F.lit(scale // 100), 1).cast("double") / F.lit(10.0),
                "recognition_flag": F.lit(CONSISTENT_FLAG)}))
     return shape(out, "rep_id string, rep_name string, manager_name string, "
                       "months_with_data bigint, months_on_target bigint, "

@@ -95,7 +95,7 @@ def stage_counts(activity_raw: DataFrame, reps: DataFrame, ranges: dict | None =
     })
     ok = F.col("_kept")
     return flagged.agg(
-        F.sum("_copies").alias("raw_extract"),
+        F.coalesce(F.sum("_copies"), F.lit(0)).alias("raw_extract"),
         F.count_if(ok).alias("after_join"),
         F.count_if(ok & F.col("_valid")).alias("after_validation"),
         F.count_if(ok & F.col("_valid") & F.col("_known").isNotNull()).alias("final_output"))

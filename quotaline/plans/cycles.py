@@ -26,7 +26,7 @@ from quotaline.operators import reconcile as rc
 from quotaline.functions.expressions import kept_status, line_copies
 from quotaline.operators.cleansing import (active_deals, cleanse_activity_lines,
                                            cleanse_sponsorship_lines, ingest_commission,
-                                           ingest_forecast)
+                                           distinct_forecasts, ingest_forecast)
 from quotaline.operators.deal_changes import conform_deal_changes, merge_deal_changes
 from quotaline.session import new_work_dir
 from quotaline.sources.sinks import write_exceptions, write_reports, write_table
@@ -154,7 +154,7 @@ def weekly_cycle(spark: SparkSession, root: str, out_root: str,
             "weekly_sales_progression_tracker_stale_deals": bk.stale_open_deals(
                 deals, act.account_engagement(kept), cycle_date),
         }
-        result.written.update(write_reports(reports, f"{out_root}/reports", fmt))
+        result.written.update(write_reports(reports, f"{out_root}/reports", f"{out_root}/runs/{run_id}/reports", fmt))
     return result
 
 
@@ -174,7 +174,7 @@ def monthly_cycle(spark: SparkSession, root: str, out_root: str,
     merged_path = write_table(merge_deal_changes(t.deals, changes.accepted, t.reps),
                               f"{run_dir}/cleansed/deals")
     staged = _stage(spark, t, run_dir, cycle_date, deals=spark.read.parquet(merged_path))
-    forecasts_path = write_table(ingest_forecast(t.forecasts), f"{run_dir}/cleansed/forecasts")
+    write_table(ingest_forecast(t.forecasts), f"{run_dir}/cleansed/forecasts")
     commission_path = write_table(ingest_commission(t.commission_feed),
                                   f"{run_dir}/cleansed/commission_feed")
     deals = staged.deals
@@ -185,7 +185,7 @@ def monthly_cycle(spark: SparkSession, root: str, out_root: str,
         _exceptions(staged, changes.rejected, t.quota), out_root, run_id)
     if publish:
         reps, quota = t.reps, t.quota
-        forecasts = spark.read.parquet(forecasts_path)
+        forecasts = distinct_forecasts(t.forecasts)  # a missing figure stays missing in the variances
         as_of = cycle_date - timedelta(days=1)
         reports = {
             "monthly_bookings_file": (bk.monthly_bookings(deals, quota, reps),
@@ -204,13 +204,17 @@ def monthly_cycle(spark: SparkSession, root: str, out_root: str,
             "monthly_commission_register_flat_rate": cm.flat_rate_commission(
                 spark.read.parquet(commission_path)),
         }
-        result.written.update(write_reports(reports, f"{out_root}/reports", fmt))
+        result.written.update(write_reports(reports, f"{out_root}/reports", f"{out_root}/runs/{run_id}/reports", fmt))
     return result
 
 
 def publish_reports(spark: SparkSession, root: str, out_root: str,
-                    cycle_date: date = WEEKLY_CYCLE, fmt: str = "csv") -> CycleResult:
-    """The five named reports, written with headers only when the gate publishes."""
+                    cycle_date: date = WEEKLY_CYCLE, fmt: str = "csv",
+                    monthly_date: date = MONTHLY_CYCLE) -> CycleResult:
+    """The five named reports, written with headers only when the gate publishes.
+
+    The monthly reports also need the gate of the monthly delivery, due by ``monthly_date``.
+    """
     run_id = f"publish-{cycle_date.isoformat()}-{uuid.uuid4().hex[:8]}"
     t = Tables(spark, root)
     staged = _stage(spark, t, f"{out_root}/runs/{run_id}", cycle_date)
@@ -227,11 +231,15 @@ def publish_reports(spark: SparkSession, root: str, out_root: str,
                                                  ["rep_id", F.desc("week_start_date")]),
             "monthly_bookings_file": (bk.monthly_bookings(deals, quota, reps),
                                       ["yr", "mn", F.desc("monthly_value")]),
-            "monthly_forecasting_file": cm.forecast_variance(ingest_forecast(t.forecasts)),
+            "monthly_forecasting_file": (cm.forecast_variance(distinct_forecasts(t.forecasts)),
+                                         [F.desc("forecast_month"),
+                                          F.desc(F.abs(F.col("cy_variance_pct")))]),
             "monthly_commission_register": (cm.commission_register(deals, reps),
                                             ["yr", "mn", F.desc("commission_earned")]),
         }
-        result.written.update(write_reports(reports, f"{out_root}/reports", fmt))
+        if not all(r["publish"] for r in _gate_of(staged, t.feed_arrivals, monthly_date)):
+            reports = {name: r for name, r in reports.items() if not name.startswith("monthly_")}
+        result.written.update(write_reports(reports, f"{out_root}/reports", f"{out_root}/runs/{run_id}/reports", fmt))
     return result
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
@@ -37,29 +36,34 @@ def write_report(df: DataFrame, root: str, name: str, fmt: str = "parquet",
 def write_exceptions(df: DataFrame, root: str, run_id: str) -> str:
     """Write the exception log under ``run_id``, replacing only that run.
 
-    The log is partitioned by run; with dynamic partition overwrite a rerun
-    of the same cycle replaces its own rows and leaves other runs alone.
+    The log has one folder per run, so a rerun of the same cycle replaces its
+    own rows, also by none, and leaves other runs alone.
     """
     path = f"{root.rstrip('/')}/exception_log"
-    (df.withColumn("run_id", F.lit(run_id))
-       .write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy("run_id").parquet(path))
+    df.write.mode("overwrite").parquet(f"{path}/run_id={run_id}")
     return path
 
 
-def write_reports(reports: dict, root: str, fmt: str = "parquet",
+def write_reports(reports: dict, root: str, staging: str, fmt: str = "parquet",
                   parallelism: int = 4) -> dict[str, str]:
     """Write independent reports concurrently; returns name -> path.
 
+    All reports are computed into the ``staging`` folder first. The published ones
+    are replaced from there only when every one has succeeded, so a failure
+    leaves the earlier reports as they were.
+
     Values are a DataFrame or a ``(DataFrame, order_by)`` pair. Each write is
     its own Spark job; submitting them from a few threads lets the scheduler
     overlap small jobs instead of leaving cores idle between them.
     """
-    def one(name, value):
-        df, order = value if isinstance(value, tuple) else (value, None)
-        return write_report(df, root, name, fmt, order_by=order)
+    parts = {name: value if isinstance(value, tuple) else (value, None)
+             for name, value in reports.items()}
+
+    def stage(name: str) -> DataFrame:
+        df = parts[name][0]
+        return df.sparkSession.read.schema(df.schema).parquet(write_table(df, f"{staging}/{name}"))
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        futures = {name: pool.submit(one, name, value) for name, value in reports.items()}
-        return {name: f.result() for name, f in futures.items()}
+        staged = dict(zip(parts, pool.map(stage, parts)))
+        paths = pool.map(lambda name: write_report(staged[name], root, name, fmt, order_by=parts[name][1]), parts)
+        return dict(zip(parts, paths))

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from quotaline.operators.deal_changes import (accepted_columns, conform_lines,
                                               latest_change_agg, latest_changes,
                                               merge_deal_changes)
-from quotaline.streaming.activity_files import read_batches, write_batch_partition
+from quotaline.streaming.activity_files import MAX_FILE_AGE, read_batches, write_batch_partition
 
 
 def start_deal_state(spark: SparkSession, landing: str, schema: StructType, changes: str,
@@ -31,7 +31,7 @@ def start_deal_state(spark: SparkSession, landing: str, schema: StructType, chan
 
     ``fmt`` is the landing files' format (Parquet, or CSV with a header row).
     """
-    reader = spark.readStream.schema(schema).format(fmt)
+    reader = spark.readStream.schema(schema).format(fmt).option("maxFileAge", MAX_FILE_AGE)
     if fmt == "csv":
         reader = reader.option("header", True)
     if max_files_per_trigger:
@@ -53,7 +53,8 @@ def start_deal_state(spark: SparkSession, landing: str, schema: StructType, chan
 
     raw_cols = schema.fieldNames()
     q1 = start(latest, write_latest, "update", "latest")
-    q2 = start(ruled.where(F.col("rule").isNotNull()).select(*raw_cols, "rule"),
+    # A rejected line is logged once, however often it is delivered.
+    q2 = start(ruled.where(F.col("rule").isNotNull()).select(*raw_cols, "rule").dropDuplicates(),
                write_rejected, "append", "rejected")
     return q1, q2
 
