@@ -45,7 +45,7 @@ def _overlap(similarity: float) -> Column:
 
     A stretch ends where equal words no longer make up ``similarity`` of it.
     """
-    penalty = similarity / (1 - similarity) if similarity < 1 else 1e9
+    penalty = round(similarity / (1 - similarity), 6) if similarity < 1 else 1e9
     start = F.struct(F.lit(0.0).alias("score"), F.lit(0).alias("equal"), F.lit(0).alias("best"))
 
     def step(state: Column, i: Column) -> Column:
@@ -53,7 +53,7 @@ def _overlap(similarity: float) -> Column:
         longer = state["equal"] + 1
         return (F.when(same, F.struct((state["score"] + 1).alias("score"), longer.alias("equal"),
                                       F.greatest(state["best"], longer).alias("best")))
-                .when(state["score"] > penalty, F.struct((state["score"] - penalty).alias("score"),
+                .when(state["score"] >= penalty, F.struct((state["score"] - penalty).alias("score"),
                                                          state["equal"].alias("equal"), state["best"].alias("best")))
                 .otherwise(F.struct(F.lit(0.0).alias("score"), F.lit(0).alias("equal"), state["best"].alias("best"))))
 
