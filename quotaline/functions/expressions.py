@@ -36,18 +36,28 @@ def whole_units(c: str | Column, scale: int = UNIT_SCALE) -> Column:
     return (col_of(c).cast(f"decimal(38,{scale})") * F.lit(10 ** scale)).cast("decimal(38,0)")
 
 
-def rounded_quotient(n: Column, d: Column, factor: int) -> Column:
-    """round(n * factor / d), half away from zero, as ``decimal(38,0)``; n and d whole.
-
-    Null when d is 0 or null.
-    """
+def _doubled(n: Column, d: Column, factor: int) -> tuple[Column, Column, Column]:
+    """Numerator, denominator and sign whose truncated quotient is round(n * factor / d)."""
     big = "decimal(38,0)"
     d_safe = F.when(d != 0, d)
     num = (F.lit(2).cast(big) * F.abs(n) * F.lit(factor).cast(big) + F.abs(d_safe)).cast(big)
     den = (F.lit(2).cast(big) * F.abs(d_safe)).cast(big)
-    magnitude = ((num - num % den) / den).cast(big)  # exact; integer division would end at 64 bits
-    sign = (F.signum(n).cast("int") * F.signum(d_safe).cast("int")).cast(big)
-    return (sign * magnitude).cast(big)
+    return num, den, F.signum(n).cast("int") * F.signum(d_safe).cast("int")
+
+
+def rounded_quotient(n: Column, d: Column, factor: int) -> Column:
+    """round(n * factor / d), half away from zero, as a long; n and d whole.
+
+    Null when d is 0 or null.
+    """
+    num, den, sign = _doubled(n, d, factor)
+    return sign.cast("long") * F.call_function("div", num, den)
+
+
+def wide_quotient(n: Column, d: Column, factor: int) -> Column:
+    """As :func:`rounded_quotient`, but ``decimal(38,0)``, for results beyond 64 bits."""
+    num, den, sign = _doubled(n, d, factor)
+    return (sign.cast("decimal(38,0)") * ((num - num % den) / den).cast("decimal(38,0)")).cast("decimal(38,0)")
 
 
 def pct(n: str | Column, d: str | Column, scale: int = 2) -> Column:
@@ -76,7 +86,7 @@ def exact_mean_decimal(total: str | Column, count: str | Column, scale: int,
 
 def ratio_units(n: str | Column, d: str | Column, factor: int) -> Column:
     """round(n * factor / d) as an exact whole number, for averaging ratios."""
-    return rounded_quotient(whole_units(n), whole_units(d), factor).cast("decimal(38,0)")
+    return wide_quotient(whole_units(n), whole_units(d), factor)
 
 
 def money(c: str | Column, out_type: str = "decimal(38,2)") -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quotaline.functions.expressions import (LOST, WON, as_date, band, between_dates,
                                               exact_mean, exact_mean_decimal, is_open, pct,
                                               quarter_bounds, ratio_units,
-                                              rounded_quotient, shape,
+                                              shape, wide_quotient,
                                               to_date_param, year_bounds)
 from quotaline.operators.activity import DEFAULT_AS_OF, quota_months, with_rep_names
 
@@ -160,8 +160,8 @@ def consistent_performers(deals: DataFrame, quota: DataFrame, reps: DataFrame,
     out = (per_rep.where((F.col("months_on_target") == F.col("months_with_data"))
                          & (F.col("months_with_data") >= min_months))
            .withColumns({
-               "avg_attainment_pct": rounded_quotient(
-                   rounded_quotient(F.col("_ratio_sum"), F.col("_ratio_n") * F.lit(10), 1),
+               "avg_attainment_pct": wide_quotient(
+                   wide_quotient(F.col("_ratio_sum"), F.col("_ratio_n") * F.lit(10), 1),
                    F.lit(scale // 100), 1).cast("double") / F.lit(10.0),
                "recognition_flag": F.lit(CONSISTENT_FLAG)}))
     return shape(out, "rep_id string, rep_name string, manager_name string, "
