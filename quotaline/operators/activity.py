@@ -79,12 +79,29 @@ def weekly_rep_summary(activity: DataFrame, reps: DataFrame, as_of: date | str =
         "total_proposals", "total_closed", "call_to_close_pct", "week_start_date")
 
 
+def with_overall_rank(df: DataFrame, value: str, name: str) -> DataFrame:
+    """Add the descending rank of ``value`` among all rows; ties share a rank, nulls come last.
+
+    Rows are ranked within narrow ranges of the value, each about 1.5% wide, and
+    the number of rows in higher ranges is added. Only the ranges, a few thousand
+    whatever the number of rows, are ever put in one order.
+    """
+    number = F.col(value).cast("double")
+    step = F.coalesce(F.floor(F.signum(number) * F.log1p(F.abs(number)) * 64), F.lit(-1 << 40))
+    ranged = df.withColumn("_range", step)
+    above = Window.orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows")).select(
+        "_range", F.coalesce(F.sum("_rows").over(above), F.lit(0)).alias("_above"))
+    within = F.rank().over(Window.partitionBy("_range").orderBy(F.desc(value)))
+    return (ranged.withColumn("_within", within).join(offsets, "_range")
+            .withColumn(name, F.col("_above") + F.col("_within")).drop("_range", "_within", "_above"))
+
+
 def rep_leaderboard(activity: DataFrame, reps: DataFrame, as_of: date | str = DEFAULT_AS_OF,
                     weeks: int = 4) -> DataFrame:
     """Rank reps on booking value within their team and across the organisation.
 
-    The organisation-wide rank is a window without partitioning; it runs on
-    one row per rep, never on fact rows.
+    Reps without a booking value rank last, together.
     """
     per_rep = trailing_weeks(activity, as_of, weeks).groupBy("rep_id").agg(
         F.sum("deals_closed").alias("total_closed"),
@@ -95,9 +112,9 @@ def rep_leaderboard(activity: DataFrame, reps: DataFrame, as_of: date | str = DE
     out = named.withColumns({
         "close_rate": pct("total_closed", "_calls"),
         "team_rank": F.rank().over(team.orderBy(F.desc("total_value"))),
-        "org_rank": F.rank().over(Window.orderBy(F.desc("total_value"))),
         "pct_of_team_bookings": pct("total_value", F.sum("total_value").over(team)),
     })
+    out = with_overall_rank(out, "total_value", "org_rank")
     return shape(out, "rep_id string, rep_name string, manager_name string, "
                       "total_closed bigint, total_value decimal(28,2), close_rate double, "
                       "team_rank int, org_rank int, pct_of_team_bookings double")
@@ -162,21 +179,19 @@ def decline_streaks(activity: DataFrame) -> DataFrame:
     one run shares a number; the longest run wins, the latest on ties.
     """
     w = Window.partitionBy("rep_id").orderBy("week_start_date")
-    weekly = _weekly_calls(activity)
-    marked = weekly.withColumn("drop", F.coalesce(F.col("calls") < F.lag("calls").over(w),
-                                                  F.lit(False)))
+    marked = _weekly_calls(activity).withColumn(
+        "drop", F.coalesce(F.col("calls") < F.lag("calls").over(w), F.lit(False)))
     marked = marked.withColumn(
         "run", F.sum(F.when(F.col("drop"), 0).otherwise(1))
         .over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    runs = (marked.where("drop").groupBy("rep_id", "run")
-            .agg(F.count(F.lit(1)).alias("length"), F.max("week_start_date").alias("end")))
-    best = runs.groupBy("rep_id").agg(
-        F.max(F.struct("length", "end")).alias("b"))
-    per_rep = weekly.groupBy("rep_id").agg(F.count(F.lit(1)).alias("weeks"))
-    out = per_rep.join(best, "rep_id", "left").select(
+    runs = marked.groupBy("rep_id", "run").agg(
+        F.count(F.lit(1)).alias("weeks"), F.count_if("drop").alias("length"),
+        F.max(F.when(F.col("drop"), F.col("week_start_date"))).alias("end"))
+    longest = F.max(F.when(F.col("length") > 0, F.struct("length", "end")))
+    out = runs.groupBy("rep_id").agg(F.sum("weeks").alias("weeks"), longest.alias("best")).select(
         "rep_id", "weeks",
-        F.coalesce(F.col("b.length"), F.lit(0)).alias("longest_streak"),
-        F.col("b.end").alias("streak_end"))
+        F.coalesce(F.col("best.length"), F.lit(0)).alias("longest_streak"),
+        F.col("best.end").alias("streak_end"))
     return shape(out, "rep_id string, weeks bigint, longest_streak int, streak_end date")
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotaline.functions.expressions import LOST, WON, is_open
-from quotaline.operators.activity import DEFAULT_AS_OF, account_engagement, quota_months
+from quotaline.operators.activity import DEFAULT_AS_OF, quota_months
 from quotaline.session import checkpoint_root
 
 
@@ -35,31 +35,59 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 DEAL_CATEGORIES = ("region", "product_type")
-DEAL_NUMERIC = ("log_value", "planned_days", "account_meetings", "account_proposals",
+DEAL_NUMERIC = ("log_value", "account_meetings", "account_proposals",
                 "account_activities", "account_reps", "rep_prior_deals")
 
 
+def known_before(daily: DataFrame, asked: DataFrame, key: str) -> DataFrame:
+    """Running totals of ``daily`` (``key``, ``day``, counts) before each day of ``asked``.
+
+    Both sides hold at most one row per key and day, so even the busiest key
+    has no more rows to order than there are days.
+    """
+    counts = [c for c in daily.columns if c not in (key, "day")]
+    days = daily.withColumn("_asked", F.lit(False)).unionByName(
+        asked.select(key, "day", F.lit(True).alias("_asked")), allowMissingColumns=True)
+    days = days.groupBy(key, "day").agg(F.max("_asked").alias("_asked"), *(F.sum(c).alias(c) for c in counts))
+    earlier = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    return days.withColumns({c: F.sum(c).over(earlier) for c in counts}).where("_asked").drop("_asked")
+
+
+def account_history(activity: DataFrame) -> DataFrame:
+    """Per account and day: meetings, proposals, all activities and reps seen for the first time."""
+    rows = activity.where(F.col("account_id").isNotNull() & F.col("activity_date").isNotNull())
+    per_rep = rows.groupBy("account_id", "rep_id", F.col("activity_date").alias("day")).agg(
+        F.count_if(F.col("activity_type") == "meeting").alias("account_meetings"),
+        F.count_if(F.col("activity_type") == "proposal_sent").alias("account_proposals"),
+        F.count(F.lit(1)).alias("account_activities"))
+    first = F.min("day").over(Window.partitionBy("account_id", "rep_id")) == F.col("day")
+    return per_rep.withColumn("account_reps", first.cast("int")).groupBy("account_id", "day").agg(
+        *(F.sum(c).alias(c) for c in ("account_meetings", "account_proposals", "account_activities", "account_reps")))
+
+
 def deal_features(deals: DataFrame, activity: DataFrame, accounts: DataFrame) -> DataFrame:
-    """One row per deal: value, planned cycle, account engagement and rep volume."""
-    engagement = account_engagement(activity).select(
-        "account_id", F.col("meetings_held").alias("account_meetings"),
-        F.col("proposals_sent").alias("account_proposals"),
-        F.col("total_activities").alias("account_activities"),
-        F.col("active_reps").alias("account_reps"))
-    rep_volume = deals.groupBy("rep_id").agg(F.count(F.lit(1)).alias("rep_prior_deals"))
+    """One row per deal: its value, and what was known of its account and rep when it was created.
+
+    Only activity and deals dated before the day of creation count, so what happened
+    later, such as the meetings that closed the deal, can't give its outcome away.
+    A deal without a creation date has no history.
+    """
+    dated = deals.where(F.col("created_date").isNotNull()).withColumn("day", F.col("created_date"))
+    engagement = known_before(account_history(activity), dated.select("account_id", "day").distinct(), "account_id")
+    per_day = dated.groupBy("rep_id", "day").agg(F.count(F.lit(1)).alias("rep_prior_deals"))
+    rep_volume = known_before(per_day, per_day, "rep_id")
     known = accounts.select("account_id", F.lit(1.0).alias("known_account"))
-    out = (deals.join(engagement, "account_id", "left").join(rep_volume, "rep_id", "left")
-           .join(known, "account_id", "left")
+    out = (deals.withColumn("day", F.col("created_date"))
+           .join(engagement, ["account_id", "day"], "left").join(rep_volume, ["rep_id", "day"], "left")
+           .join(known, "account_id", "left").drop("day")
            .withColumns({
                "log_value": F.log1p(F.greatest(F.coalesce(F.col("booking_value").cast("double"),
                                                           F.lit(0.0)), F.lit(0.0))),
-               "planned_days": F.coalesce(
-                   F.datediff("booking_date", "created_date").cast("double"), F.lit(-1.0)),
                "region": F.coalesce("region", F.lit("unknown")),
                "product_type": F.coalesce("product_type", F.lit("unknown")),
                "known_account": F.coalesce("known_account", F.lit(0.0)),
            }))
-    return out.fillna(0, subset=list(DEAL_NUMERIC[2:]))
+    return out.fillna(0, subset=list(DEAL_NUMERIC[1:]))
 
 
 def _win_pipeline() -> Pipeline:
@@ -182,11 +210,13 @@ def next_month_bookings_forecast(deals: DataFrame, activity: DataFrame, quota: D
     Trained on rep-months whose next month is complete before ``as_of``'s month;
     every rep-month is scored, including the latest, whose next month is the
     forecast proper. The CY and FB forecasts for the same month stand beside it.
+    ``fitted`` marks the rows that the model was trained on: their error says
+    nothing about how well it forecasts (see :func:`evaluate_forecast`).
     """
     cutoff = as_of.year * 12 + as_of.month - 1
     hist = materialize(rep_month_history(deals, activity, quota))
-    train = hist.where(F.col("target").isNotNull() & (F.col("m") + 1 < cutoff))
-    model = _forecast_pipeline().fit(train.fillna(0.0, subset=["target"]))
+    hist = hist.withColumn("fitted", F.col("target").isNotNull() & (F.col("m") + 1 < cutoff))
+    model = _forecast_pipeline().fit(hist.where("fitted"))
     scored = model.transform(hist)
     month_end = F.last_day(F.make_date((F.col("m") + 1) / 12, (F.col("m") + 1) % 12 + 1, F.lit(1)))
     fc = forecasts.groupBy("rep_id", "forecast_month").agg(
@@ -198,7 +228,7 @@ def next_month_bookings_forecast(deals: DataFrame, activity: DataFrame, quota: D
                    .cast("decimal(18,2)").alias("ml_forecast"),
                    F.col("cy_forecast").cast("decimal(28,2)"),
                    F.col("fb_forecast").cast("decimal(28,2)"),
-                   F.col("target").cast("decimal(28,2)").alias("actual_bookings")))
+                   F.col("target").cast("decimal(28,2)").alias("actual_bookings"), "fitted"))
     return out
 
 

@@ -335,3 +335,13 @@ def test_quota_pacing_is_exact_at_the_boundary(spark):
     assert out["EVEN"]["mtd_won"] == Decimal("3000.00")          # the 31st is after as_of
     assert out["SHORT"]["on_pace"] is False and out["SHORT"]["pacing_pct"] == 100.0
     assert out["NONE"]["mtd_won"] == Decimal("0.00") and out["NONE"]["pacing_pct"] == 0.0
+
+
+def test_overall_rank_shares_ties_and_puts_nulls_last(spark):
+    values = [None, None, -5, 0, 0, 3, 100, 100, 101, 10**15, 10**15 + 1]
+    df = spark.createDataFrame([(i, None if v is None else Decimal(v)) for i, v in enumerate(values)],
+                               "id int, value decimal(28,2)")
+    ranks = {r["id"]: r["place"] for r in act.with_overall_rank(df, "value", "place").collect()}
+    known = [v for v in values if v is not None]
+    assert ranks == {i: 1 + (len(known) if v is None else sum(k > v for k in known))
+                     for i, v in enumerate(values)}

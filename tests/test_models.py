@@ -46,6 +46,22 @@ def test_win_model_is_no_worse_than_the_base_rate(spark, sf_root):
     assert quality["log_loss"] <= quality["base_log_loss"] + 0.02
 
 
+def test_features_ignore_what_happened_after_a_deal_was_created(spark):
+    day = date(2024, 3, 10)
+    deals = R.deals(spark, [{"deal_id": i, "account_id": "A1", "rep_id": "R1", "created_date": d}
+                            for i, d in enumerate((day - timedelta(5), day, day, day + timedelta(1), None))])
+    met = [{"activity_id": i, "account_id": "A1", "rep_id": f"R{i % 2}", "activity_type": "meeting",
+            "activity_date": day + timedelta(shift)} for i, shift in enumerate((-9, -3, -1, 0, 4))]
+    accounts = R.accounts(spark, [{"account_id": "A1"}])
+
+    def features(n):
+        rows = ml.deal_features(deals, ingest_activity(R.activity(spark, met[:n])), accounts).collect()
+        return {r["deal_id"]: (r["account_meetings"], r["account_reps"], r["rep_prior_deals"]) for r in rows}
+
+    assert features(5) == {0: (1, 1, 0), 1: (3, 2, 1), 2: (3, 2, 1), 3: (4, 2, 3), 4: (0, 0, 0)}
+    assert features(3)[1] == features(5)[1]
+
+
 def test_forecast_learns_next_month_from_activity(spark):
     rng = random.Random(5)
     acts, deals = [], []
