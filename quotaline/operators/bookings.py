@@ -76,11 +76,12 @@ def team_bookings_share(deals: DataFrame, reps: DataFrame,
     start, end = year_bounds(to_date_param(as_of))
     per_rep = (won(deals).where(between_dates("booking_date", start, end))
                .groupBy("rep_id").agg(F.sum("booking_value").alias("total_bookings")))
-    overall = per_rep.agg(F.sum("total_bookings").alias("_org_total"))
-    named = with_rep_names(per_rep, reps).crossJoin(overall)  # one row
+    overall = per_rep.agg(F.sum("total_bookings")).scalar()
+    named = with_rep_names(per_rep, reps)
     team = Window.partitionBy("manager_name")
     out = named.withColumns({
         "team_total": F.sum("total_bookings").over(team),
+        "_org_total": overall,
         "team_rank": F.rank().over(team.orderBy(F.desc("total_bookings"))),
     }).withColumns({
         "pct_of_team": pct("total_bookings", "team_total"),
