@@ -17,7 +17,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MASKS = ("1110111", "11011011", "111101111")
+#: Whichever fifth of its words was replaced, an item of 13 to 25 words shares a seed under one of these.
+MASKS = ("1110111", "11011011", "111101111", "1111011", "11100001011")
 MIN_WORDS = 13
 SIMILARITY = 0.8
 BLOCK_WORDS = 1_000_000  # benchmark words looked up in one pass; bounds what is broadcast
@@ -41,23 +42,31 @@ def _windows(rows: DataFrame, masks: tuple[str, ...]) -> DataFrame:
 
 
 def _overlap(similarity: float) -> Column:
-    """Equal words in the best stretch of the item laid over the document.
+    """Most equal words in any stretch of the item laid over the document where they make up ``similarity``.
 
-    A stretch ends where equal words no longer make up ``similarity`` of it.
+    Each equal word adds to a running sum and each other word takes from it, so that a stretch
+    is similar enough if the sum is no lower at its end than at its start. With the places between
+    words sorted by their sum, the best start for an end is the one with the fewest equal words so far.
     """
-    penalty = round(similarity / (1 - similarity), 6) if similarity < 1 else 1e9
-    start = F.struct(F.lit(0.0).alias("score"), F.lit(0).alias("equal"), F.lit(0).alias("best"))
+    scale = 1_000_000
+    share = int(similarity * scale)
+    size = F.size("item_words")
 
-    def step(state: Column, i: Column) -> Column:
-        same = F.get("words", F.col("shift") + i) == F.get("item_words", i)
-        longer = state["equal"] + 1
-        return (F.when(same, F.struct((state["score"] + 1).alias("score"), longer.alias("equal"),
-                                      F.greatest(state["best"], longer).alias("best")))
-                .when(state["score"] >= penalty, F.struct((state["score"] - penalty).alias("score"),
-                                                         state["equal"].alias("equal"), state["best"].alias("best")))
-                .otherwise(F.struct(F.lit(0.0).alias("score"), F.lit(0).alias("equal"), state["best"].alias("best"))))
+    def point(equal: Column, other: Column) -> Column:
+        return F.struct((equal * F.lit(scale - share).cast("long") - other * F.lit(share).cast("long")).alias("sum"),
+                        equal.alias("equal"))
 
-    return F.aggregate(F.sequence(F.lit(0), F.size("item_words") - 1), start, step)["best"]
+    others = F.filter(F.sequence(F.lit(0), size - 1),
+                      lambda i: ~F.get("words", F.col("shift") + i).eqNullSafe(F.get("item_words", i)))
+    around = F.transform(F.concat(others, F.array(size)),  # the best stretches begin and end beside other words
+                         lambda at, n: F.array(point(at - n, n), point(at - n, n + 1)))
+    points = F.sort_array(F.concat(F.array(point(F.lit(0), F.lit(0))), F.flatten(around)))
+
+    def step(state: Column, here: Column) -> Column:
+        fewest = F.least(state["fewest"], here["equal"])
+        return F.struct(fewest.alias("fewest"), F.greatest(state["best"], here["equal"] - fewest).alias("best"))
+
+    return F.aggregate(points, F.struct(size.alias("fewest"), F.lit(0).alias("best")), step)["best"]
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_WORDS, similarity: float = SIMILARITY,
@@ -68,8 +77,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_WOR
     Returns (id, item, ``n_words`` of the item, ``n_equal`` words). A document
     holds an item if a stretch in which at least ``similarity`` of the words are
     equal has ``min_words`` equal words, or ``similarity`` of the item where that
-    is less. Items shorter than the shortest mask can't identify a text and
-    never match; so do null texts. Rows without an id take no part, repeated
+    is less. Items under 13 words can escape when some of their words were replaced.
+    Items shorter than the shortest mask can't identify a text and never match; nor do null texts. Rows without an id take no part, repeated
     rows count once, and other columns are not read. A benchmark of any size is
     looked up in blocks.
     """

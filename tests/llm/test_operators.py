@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import tempfile
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -86,6 +87,27 @@ def test_decontamination_tolerates_replaced_words(spark):
         assert {(r["doc_id"], r["item_id"]): r["n_equal"] for r in found} == {(1, 0): 20, (2, 1): 18}
 
 
+def test_decontamination_finds_short_items_wherever_words_are_replaced(spark):
+    rng = random.Random(7)
+    items = {n: sentence(rng, n) for n in (16, 18, 20)}
+    cases = [(n, set(out)) for n in items for out in combinations(range(n), 2)]
+    cases += [(16, set(out)) for out in combinations(range(16), 3)]
+    texts = {i: " ".join(["x", *("other" if at in out else w for at, w in enumerate(items[n])), "y"])
+             for i, (n, out) in enumerate(cases)}
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): r["n_equal"] for r in decontaminate.contaminated(docs(spark, texts), bench).collect()}
+    assert found == {(i, n): n - len(out) for i, (n, out) in enumerate(cases)}
+
+
+def test_masks_share_a_seed_whichever_words_are_replaced():
+    masks = [(len(m), sum(1 << i for i, bit in enumerate(m) if bit == "1")) for m in decontaminate.MASKS]
+    for n in range(13, 26):
+        seeds = [mask << at for length, mask in masks for at in range(n - length + 1)]
+        for out in combinations(range(n), n // 5):
+            replaced = sum(1 << i for i in out)
+            assert any(not seed & replaced for seed in seeds), (n, out)
+
+
 @pytest.mark.parametrize("group_rows", [20_000, 3])
 def test_repeated_passages_against_brute_force(spark, group_rows):
     rng = random.Random(4)
