@@ -22,8 +22,13 @@ from quotaline.sources.tables import load_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents in which no language is found: null texts and texts without letters."""
-    prototypes = language.learn(docs)
+    """Drop documents in which no language is found: null texts and texts without letters.
+
+    Without any labelled text there is no language to learn, and all texts with letters stay.
+    """
+    prototypes = language.learn(docs.where(F.col("lang") != language.UNKNOWN))
+    if not prototypes:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("_found", language.identify(F.col("text"), prototypes))
     return found.where(F.col("_found.lang") != language.UNKNOWN).select(docs.columns)
 

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quotaline.llm import (decontaminate, hilbert, language, licences, packing, simhash, suffixes, vantage, warc,
                            wrappers)
 from quotaline.llm.components import connected_components
@@ -184,6 +185,14 @@ def test_language_on_held_out_texts(spark):
     assert {r["doc_id"]: r["lang_pred"] for r in out if r["doc_id"] >= 900} == {900: "und", 901: "und", 902: "xx"}
 
 
+@pytest.mark.parametrize("label", [None, "und"])
+def test_unlabelled_documents_with_letters_stay(spark, label):
+    texts = {1: "some words", 2: None, 3: "12 !", 4: "Ünï", 5: "語"}
+    unlabelled = docs(spark, texts).withColumn("lang", F.lit(label).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, unlabelled, "")
+    assert kept.columns == unlabelled.columns and {r["doc_id"] for r in kept.collect()} == {1, 4, 5}
+
+
 def test_licence_phrases_and_notices(spark):
     mit = licences.NOTICES["mit"][1]
     texts = {1: "All rights reserved. ALL RIGHTS RESERVED", 2: f"head {mit.replace('charge', 'cost')} tail",
