@@ -7,7 +7,9 @@ suffixes, and every passage of ``min_words`` holds at least one. Suffixes that
 start with the same anchor are sorted by what follows, each is compared with its
 nearest neighbours of smaller document id, and the match is extended to the left
 and to the right. The same is done with the suffixes sorted by what comes before
-the anchor, as the longest match may lie on that side. Longer passages hold several minimisers, whose matches merge.
+the anchor, as the longest match may lie on that side. With three or more suffixes of one anchor, a passage can
+lie on both sides of it and be shared with none of these neighbours, so there all stretches of ``min_words`` around
+the anchor are compared as well. Longer passages hold several minimisers, whose matches merge.
 """
 
 from __future__ import annotations
@@ -144,6 +146,27 @@ def smaller_neighbours(groups: list, ids: list, order: list) -> list[list[int]]:
     return sides
 
 
+def _running_hashes(near: np.ndarray) -> list[np.ndarray]:
+    """For each row of words, the hash of its first 0, 1, 2, ... words."""
+    sums = [np.zeros(len(near), np.uint64)]
+    for column in near.T.astype(np.uint64):
+        sums.append(sums[-1] * _BASE + column + np.uint64(1))
+    return sums
+
+
+def _stretches(gram: np.ndarray, before: np.ndarray, after: np.ndarray, n_before: np.ndarray, n_after: np.ndarray
+               ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each number of words before the anchor, the suffixes whose stretch fits into the text and its hashes."""
+    to_left, to_right = _running_hashes(before), _running_hashes(after)
+    reach = before.shape[1]
+    for left in range(reach + 1):
+        there = np.flatnonzero((n_before >= left) & (n_after >= reach - left))
+        key = (gram[there].view(np.uint64) * _BASE + to_left[left][there]) * _BASE + np.uint64(left)
+        key = (key ^ key >> np.uint64(31)) * _MIX  # so that words on the two sides can't make up for each other
+        key = (key ^ key >> np.uint64(29)) + to_right[reach - left][there] * _BASE
+        yield left, there, key
+
+
 def _compare(anchor: int, reach: int, min_words: int):
     """Sorted suffixes to spans of words that a document of smaller id holds as well."""
 
@@ -169,6 +192,20 @@ def _compare(anchor: int, reach: int, min_words: int):
             long = left + anchor + right >= min_words
             mine, other, left, right = mine[long], other[long], left[long], right[long]
             out.append((ids[mine], at[mine] - left, at[mine] + anchor + right, ids[other]))
+        _, group, size = np.unique(gram, return_inverse=True, return_counts=True)
+        several = np.flatnonzero(size[group] > 2)
+        several = several[np.argsort(ids[several], kind="stable")]
+        if len(several):
+            own, place = ids[several], at[several].astype(np.int64)
+            most, least, owner = np.full(len(own), -1), np.full(len(own), reach), own.copy()
+            for left, there, key in _stretches(gram[several], before[several], after[several], n_before[several], n_after[several]):
+                _, first, same = np.unique(key, return_index=True, return_inverse=True)
+                holder = own[there[first[same]]]  # the smallest id, as the rows are in its order
+                found = there[holder < own[there]]
+                most[found], least[found] = left, np.minimum(least[found], left)
+                owner[there] = np.minimum(owner[there], holder)
+            found = most >= 0  # all stretches hold the anchor, so together they are one
+            out.append((own[found], place[found] - most[found], place[found] - least[found] + min_words, owner[found]))
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).astype(np.int64)) for x in zip(*out)],
                                           ["id", "start", "end", "first_id"])
 
@@ -190,27 +227,18 @@ def _compare(anchor: int, reach: int, min_words: int):
     return run
 
 
-def _window_keys(anchor: int, reach: int, min_words: int):
+def _window_keys(reach: int):
     """Hot suffixes to a hash of each stretch of ``min_words`` words around the anchor."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             gram, ids, at, n_before, n_after = (batch.column(batch.schema.get_field_index(c)).to_numpy()
                                                 for c in ("gram", "id", "at", "n_before", "n_after"))
-            sides = []
-            for name in ("before", "after"):
-                column = batch.column(batch.schema.get_field_index(name))
-                near = np.frombuffer(b"".join(column.to_pylist()), ">u4").reshape(-1, reach).astype(np.uint64)
-                sums = [np.zeros(len(ids), np.uint64)]
-                for i in range(reach):
-                    sums.append(sums[-1] * _BASE + near[:, i] + np.uint64(1))
-                sides.append(sums)
-            for left in range(min_words - anchor + 1):
-                right = min_words - anchor - left
-                there = (n_before >= left) & (n_after >= right)
-                key = (gram.view(np.uint64) * _BASE + sides[0][left]) * _BASE + sides[1][right] + np.uint64(left)
+            before, after = (np.frombuffer(b"".join(batch.column(batch.schema.get_field_index(c)).to_pylist()), ">u4")
+                             .reshape(-1, reach) for c in ("before", "after"))
+            for left, there, key in _stretches(gram, before, after, n_before, n_after):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(key[there].view(np.int64)), pa.array(ids[there]),
+                    [pa.array(key.view(np.int64)), pa.array(ids[there]),
                      pa.array((at[there] - left).astype(np.int64))], ["key", "id", "start"])
 
     return run
@@ -241,7 +269,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, group_rows: i
                                   "n_before int, n_after int, hot boolean"), "suffixes")
     spans = (suffixes.where("not hot").repartition("gram").sortWithinPartitions("gram", "after", "id", "at")
              .mapInArrow(_compare(anchor, reach, min_words), "id long, start long, end long, first_id long"))
-    keys = suffixes.where("hot").mapInArrow(_window_keys(anchor, reach, min_words), "key long, id long, start long")
+    keys = suffixes.where("hot").mapInArrow(_window_keys(reach), "key long, id long, start long")
     firsts = keys.groupBy("key").agg(F.min("id").alias("first_id"))
     hot_spans = (keys.join(firsts, "key").where("id > first_id")
                  .select("id", "start", (F.col("start") + min_words).alias("end"), "first_id"))

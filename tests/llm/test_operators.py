@@ -129,6 +129,22 @@ def test_repeated_passages_against_brute_force(spark, group_rows):
         assert got[i] == repeated, i
 
 
+def test_repeated_passages_in_variants_of_one_text(spark):
+    rng = random.Random(8)
+    base = sentence(rng, 400)
+    texts = {i: " ".join(w if rng.random() > 0.02 else f"x{rng.randrange(10 ** 9)}" for w in base) for i in range(300)}
+    got = {i: set() for i in texts}
+    for r in suffixes.repeated_passages(docs(spark, texts)).collect():
+        got[r["doc_id"]] |= set(range(r["start_word"], r["end_word"]))
+    seen: dict = {}
+    for i, text in texts.items():
+        words, repeated = text.split(), set()
+        for at in range(len(words) - 49):
+            if seen.setdefault(tuple(words[at:at + 50]), i) != i:
+                repeated |= set(range(at, at + 50))
+        assert got[i] == repeated, i
+
+
 def test_cutting_passages_keeps_one_copy(spark):
     rng = random.Random(5)
     passage = " ".join(sentence(rng, 60))
