@@ -3,8 +3,9 @@
 A wrapper is a regular expression over a page's tokens without alternatives:
 tags, text slots, and groups that are optional or repeated. It starts as the
 first page. Each further page is aligned with it, and every mismatch turns into
-an optional group, a repeated group or a text slot. The slots that stand in the
-article, outside menus, adverts and other page furniture, hold the main text.
+an optional group, a repeated group or a text slot. The slots outside menus,
+adverts and other page furniture can hold the main text. On a page that fills any
+of them inside an article element, only those count.
 """
 
 from __future__ import annotations
@@ -166,12 +167,8 @@ def pattern(wrapper: list) -> str:
     return "".join(TEXT if key == TEXT else f"(<{key}>{pattern(children)}</>){mark}" for key, mark, children in wrapper)
 
 
-def article_slots(wrapper: list) -> list[str]:
-    """Paths of the text slots that hold the main text.
-
-    Slots in page furniture are left out. If an article element is there, only
-    the slots inside count.
-    """
+def text_slots(wrapper: list) -> list[str]:
+    """Paths of the text slots that can hold the main text: all outside page furniture."""
     slots: list[tuple[str, ...]] = []
 
     def visit(nodes: list, path: tuple[str, ...]) -> None:
@@ -182,8 +179,17 @@ def article_slots(wrapper: list) -> list[str]:
                 visit(children, (*path, key))
 
     visit(wrapper, ())
-    inside = [s for s in slots if ARTICLE & set(s)]
-    return sorted({"/".join(s) for s in inside or slots})
+    return sorted({"/".join(s) for s in slots})
+
+
+def main_text(html: str | None, slots: set[str]) -> str:
+    """The blocks of a page in ``slots``; only those in an article element if the page has any.
+
+    Each page decides for itself, as a host can have pages with and without an article element.
+    """
+    found = [(path, text) for path, text in blocks(html) if "/".join(path) in slots]
+    inside = [(path, text) for path, text in found if not ARTICLE.isdisjoint(path)]
+    return "\n".join(text for _, text in inside or found)
 
 
 def _infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,11 +217,11 @@ def _merge(parts: pd.DataFrame) -> pd.DataFrame:
     wrapper: list | None = None
     for text in parts["wrapper"].drop_duplicates().sort_values():
         wrapper = json.loads(text) if wrapper is None else align(wrapper, json.loads(text))
-    return pd.DataFrame({"host": parts["host"][:1], "pattern": [pattern(wrapper)], "slots": [article_slots(wrapper)]})
+    return pd.DataFrame({"host": parts["host"][:1], "pattern": [pattern(wrapper)], "slots": [text_slots(wrapper)]})
 
 
 def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """One row per host: ``host``, the wrapper's ``pattern`` and the ``slots`` of its main text.
+    """One row per host: ``host``, the wrapper's ``pattern`` and the ``slots`` that can hold main text.
 
     Every page takes part. Each task first aligns its own pages, so only one small
     wrapper per host and task is shuffled. Pages without a host share one wrapper.
@@ -243,7 +249,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
         for html, wanted in zip(htmls, slots):
             wanted = wanted or ""
             paths = known.setdefault(wanted, set(wanted.split("\n")))
-            out.append("\n".join(t for path, t in blocks(html) if "/".join(path) in paths))
+            out.append(main_text(html, paths))
         return pd.Series(out, dtype=object)
 
     rows = pages.select(F.col(id_col), F.col(url_col), F.col(html_col).alias("_html"), host(url_col).alias("_host"))

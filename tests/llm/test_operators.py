@@ -235,6 +235,14 @@ def test_page_text_without_furniture(spark):
     assert "(<li>#</>)+" in pattern["a.example"]
 
 
+def test_pages_with_and_without_an_article_on_one_host(spark):
+    article, plain = "<body><div>aside</div><article><p>In</article></body>", "<body><div class=menu>m</div><div><p>Out</div></body>"
+    rows = [(1, "http://a.example/1", article), (2, "http://a.example/2", plain), (3, None, article), (4, None, plain),
+            (5, "http://a.example/5", "<body><article></article><div><p>Out</div></body>")]
+    out = wrappers.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in out} == {1: "In", 2: "Out", 3: "In", 4: "Out", 5: "Out"}
+
+
 def test_archives_round_trip(spark):
     same = "<p>same</p>" * 50
     rows = [(3, "http://a/3", same), (1, "http://a/1 x\r\ny", same), (2, None, None), (4, "http://a/4", ""), (5, "u", "ü" * 9)]
