@@ -25,7 +25,7 @@ _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>|([^<]+|<)", re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
-_WORDS = re.compile(r"[a-z]+")
+_WORDS = re.compile(r"[a-z]{2,}")
 
 #: Elements that stand inside a line of text.
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small "
@@ -35,19 +35,33 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 ARTICLE = {"article", "main"}
 #: Elements that never belong to the main text.
 FURNITURE = set("head nav header footer aside form button select textarea menu dialog fieldset object canvas".split())
-#: Words in a class, id or role that mark page furniture.
+#: Words that make a class, id or role the name of page furniture.
 FURNITURE_NAMES = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
     "footer header menu modal nav navbar navigation newsletter notice notices overlay pagination popup promo promotion "
     "related search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+#: Words that may stand beside them: which one it is, or which part. With any other word the name says something else,
+#: as in has-sidebar, comments-open or related-work.
+BESIDE_NAMES = set(
+    "area articles bar body bottom box btn button buttons container content desktop div fixed form global google gpt group "
+    "icon icons inner item items left link links list main mobile module outer page panel placeholder post posts primary "
+    "right row secondary section site slot sticky top unit wrap wrapper".split())
+#: Elements that hold the text itself; their names never make them furniture.
+CONTENT = ARTICLE | set("html body h1 h2 h3 h4 h5 h6 p".split())
 #: Elements that close an open one of the same set, as their end tags may be left out.
 SIBLINGS = [{"p"}, {"li"}, {"dt", "dd"}, {"tr"}, {"td", "th"}, {"option"}]
 
 
 def key_of(tag: str, attributes: str) -> str:
     """A tag with its furniture words: two pages' elements match if these agree."""
-    names = sorted({w for m in _NAMES.findall(attributes.lower()) for w in _WORDS.findall(m)} & FURNITURE_NAMES)
-    return ".".join([tag, *names])
+    if tag in CONTENT:
+        return tag
+    names: set[str] = set()
+    for name in " ".join(m.strip("\"'") for m in _NAMES.findall(attributes.lower())).split():
+        words = set(_WORDS.findall(name))
+        if words <= FURNITURE_NAMES | BESIDE_NAMES:
+            names |= words & FURNITURE_NAMES
+    return ".".join([tag, *sorted(names)])
 
 
 def blocks(html: str | None) -> Iterator[tuple[tuple[str, ...], str]]:

@@ -243,6 +243,18 @@ def test_pages_with_and_without_an_article_on_one_host(spark):
     assert {r["page_id"]: r["text"] for r in out} == {1: "In", 2: "Out", 3: "In", 4: "Out", 5: "Out"}
 
 
+def test_names_that_only_mention_furniture_keep_the_text():
+    def kept(html: str) -> str:
+        return wrappers.main_text(html, set(wrappers.text_slots(wrappers.wrapper_of([path for path, _ in wrappers.blocks(html)]))))
+
+    for name in ("has-sidebar", "no-sidebar", "post comments-open", "related-work", "market-share", "binary_search"):
+        for tag in ("body", "main", "article", "section", "div", "h2", "p"):
+            assert kept(f"<{tag} class='{name}'>text</{tag}>") == "text", (tag, name)
+    assert kept("<body id=search><h2 id='comments'>Head</h2><p class=notice>text</p></body>") == "Head\ntext"
+    for name in ("ad", "ad-300x250", "cookie-notice", "main-nav", "sidebar-left", "box share-buttons", "related-posts", "menu__item"):
+        assert kept(f"<div class='{name}'>other</div><p>text</p>") == "text", name
+
+
 def test_archives_round_trip(spark):
     same = "<p>same</p>" * 50
     rows = [(3, "http://a/3", same), (1, "http://a/1 x\r\ny", same), (2, None, None), (4, "http://a/4", ""), (5, "u", "ü" * 9)]
