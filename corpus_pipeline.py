@@ -34,10 +34,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
+    """Keep the document with the smallest id of each near-duplicate group, once if its row is repeated.
+
+    Rows that share an id but not the text's fingerprint are different documents and stay.
+    """
     groups = simhash.near_duplicates(docs, shingle=3, max_bits=2)
     copies = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(copies, "doc_id", "left_anti").withColumn("_code", simhash.fingerprint(F.col("text"), 3))
+    return kept.dropDuplicates(["doc_id", "_code"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -74,6 +74,14 @@ def test_near_duplicates_of_odd_rows(spark):
     assert simhash.near_duplicates(docs(spark, {1: "x"}).where("false")).count() == 0
 
 
+def test_repeated_rows_of_a_document_stay_once(spark):
+    rng = random.Random(9)
+    one, two = (" ".join(sentence(rng, 40)) for _ in range(2))
+    rows = docs(spark, {1: one, 2: one, 3: two})
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, rows.union(rows), "")
+    assert kept.columns == rows.columns and sorted((r["doc_id"], r["text"]) for r in kept.collect()) == [(1, one), (3, two)]
+
+
 def test_decontamination_tolerates_replaced_words(spark):
     rng = random.Random(3)
     items = {i: sentence(rng, 20) for i in range(4)}
