@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotaline.llm import decontaminate, hilbert, language, licences, packing, simhash, suffixes, vantage, warc, wrappers
+from quotaline.llm import (alignment, decontaminate, hilbert, infill, language, licences, packing, simhash, suffixes,
+                           toxicity, vantage, warc, wrappers)
 from quotaline.llm.staging import staged
 from quotaline.session import new_work_dir
 from quotaline.sources.tables import load_table
@@ -76,3 +77,22 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     archives = staged(warc.write_archives(load_table(spark, root, "pages"), folder), "archive-list")
     return warc.read_archives(archives.repartition("path")).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers align in every document, and how typical its token pairs are."""
+    found = alignment.aligned_documents(load_table(spark, root, "documents"), tokenizer_path(),
+                                        tokenizer_path("piece_bpe_32k.model"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def infilled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, with digests of the result and of the text restored from it."""
+    found = infill.fill_in_middle(load_table(spark, root, "documents"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(infill.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labelled ones."""
+    return toxicity.score_documents(load_table(spark, root, "documents"), load_table(spark, root, "labels"))

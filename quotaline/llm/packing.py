@@ -8,83 +8,21 @@ one is found with a shift and a bit scan. When all are open, the fullest closes.
 
 from __future__ import annotations
 
-import json
-import re
 import struct
 from collections.abc import Iterator
 from zlib import crc32
 
-import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotaline.llm.tokens import encoder, ship, shipped, text_blocks
+
 LENGTH = 1024
 OPEN_SEQUENCES = 1024
 END_ID = 2
-MEMO_ENTRIES = 300_000  # encoded words that a task keeps
-
-# How byte-level BPE vocabularies split text before merging bytes.
-_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_MIXED_SPACE = re.compile(r" [^\S ]|[^\S ] ")  # other white space beside a space
-
-
-def byte_letters() -> dict[str, int]:
-    """The printable character that stands for each byte in a byte-level vocabulary."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
-class Encoder:
-    """Token ids, as little-endian 32-bit numbers, of a tokenizer given by its JSON.
-
-    For byte-level BPE, a word after a single space has the same ids wherever it
-    stands, so words are encoded once and remembered. Other tokenizers encode
-    whole texts.
-    """
-
-    def __init__(self, spec: str):
-        self.tokenizer = self.words = None
-        model = json.loads(spec)
-        pre = model.get("pre_tokenizer") or {}
-        if (model["model"]["type"] == "BPE" and not model.get("normalizer")
-                and pre.get("type") == "ByteLevel" and pre.get("use_regex", True) and not pre.get("add_prefix_space")):
-            import tiktoken
-
-            letters, special = byte_letters(), {t["content"] for t in model.get("added_tokens", []) if t["special"]}
-            ranks = {bytes(letters[c] for c in token): number for token, number in model["model"]["vocab"].items()
-                     if token not in special}
-            merged = [ranks[bytes(letters[c] for c in "".join(m.split(" ") if isinstance(m, str) else m))]
-                      for m in model["model"]["merges"]]
-            if merged == sorted(merged):  # ids in the order of the merges
-                self.words = tiktoken.Encoding("vocabulary", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
-                self.memo: dict[str, bytes] = {}
-                return
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.encode_special_tokens = True
-
-    def _ids(self, text: str) -> bytes:
-        ids = self.words.encode_ordinary(text)
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def encode(self, text: str) -> bytes:
-        if self.tokenizer:
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        first, *rest = text.split(" ")
-        if not first or not all(rest) or _MIXED_SPACE.search(text):
-            return self._ids(text)
-        found = list(map(self.memo.get, rest))
-        if None in found:
-            if len(self.memo) >= MEMO_ENTRIES:
-                self.memo.clear()
-            for i, ids in enumerate(found):
-                if ids is None:
-                    found[i] = self.memo[rest[i]] = self.memo.get(rest[i]) or self._ids(" " + rest[i])
-        return self._ids(first) + b"".join(found)
+BLOCK_BYTES = 1 << 20  # text whose pieces a task holds at a time
 
 
 class Packer:
@@ -122,17 +60,18 @@ class Packer:
         return sequence
 
 
-def _pack(spec_file: str, length: int, limit: int, end_id: int):
+def _pack(tokenizer: str, length: int, limit: int, end_id: int):
+    columns = ["id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with open(SparkFiles.get(spec_file), encoding="utf-8") as file:
-            encoder = Encoder(file.read())
+        with open(shipped(tokenizer), encoding="utf-8") as file:
+            encode = encoder(file.read())
         packer, task = Packer(length, limit), TaskContext.get().partitionId() << 33
-        end = np.array([end_id], "<u4").tobytes()
-        for batch in batches:
-            out: list[list] = [[] for _ in range(8)]
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoder.encode(text.as_py() or "") + end
-                n = len(ids) // 4
+        for rows in (block for batch in batches for block in text_blocks(batch, "text", BLOCK_BYTES)):
+            out: list[list] = [[] for _ in columns]
+            for doc, text in zip(rows.column("id").to_pylist(), rows.column("text")):
+                numbers = [*encode(text.as_py() or ""), end_id]
+                n, ids = len(numbers), struct.pack(f"<{len(numbers)}I", *numbers)
                 starts = [0, *range(n % length or length, n, length)]
                 for piece, (start, stop) in enumerate(zip(starts, [*starts[1:], n])):
                     sequence, offset = packer.place(stop - start)
@@ -140,9 +79,8 @@ def _pack(spec_file: str, length: int, limit: int, end_id: int):
                     for column, value in zip(out, (doc, piece, start, stop - start, crc32(own), task + sequence, offset, own)):
                         column.append(value)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(out[0], batch.schema.field(0).type), pa.array(out[1], pa.int32()),
-                 *(pa.array(x, pa.int64()) for x in out[2:7]), pa.array(out[7], pa.binary())],
-                ["id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"])
+                [pa.array(out[0], rows.schema.field("id").type), pa.array(out[1], pa.int32()),
+                 *(pa.array(x, pa.int64()) for x in out[2:7]), pa.array(out[7], pa.binary())], columns)
 
     return run
 
@@ -151,18 +89,16 @@ def pack(docs: DataFrame, tokenizer: str, length: int = LENGTH, open_sequences:
          end_id: int = END_ID, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Pack all documents into sequences of at most ``length`` tokens.
 
-    ``tokenizer`` is the path of a tokenizer's JSON. Each text is followed by
-    ``end_id``; a longer one is cut into pieces of ``length``, of which the first
+    ``tokenizer`` is the path of a tokenizer's JSON; strings of its added tokens in a
+    text become those tokens. Each text is followed by ``end_id``; a longer one is cut into pieces of ``length``, of which the first
     may be shorter. Returns one row per piece: id, ``piece``, ``start`` (tokens of
     the document before it), ``length``, ``ids_crc32``, ``sequence_id``, ``offset`` in the
     sequence and ``ids`` (little-endian 32-bit). Null texts count as empty, repeated
     rows are packed each, and an empty table gives an empty result. Every task
     packs its own documents, so at most ``open_sequences`` per task stay part-filled.
     """
-    spark = docs.sparkSession
-    spark.sparkContext.addFile(tokenizer)
     id_type = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return (rows.mapInArrow(_pack(tokenizer.rsplit("/", 1)[-1], length, open_sequences, end_id),
+    return (rows.mapInArrow(_pack(ship(docs.sparkSession, tokenizer), length, open_sequences, end_id),
                             f"id {id_type}, piece int, start long, length long, ids_crc32 long, sequence_id long, "
                             "offset long, ids binary").withColumnRenamed("id", id_col))
