@@ -20,7 +20,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SENTENCES = 20_000  # labelled sentences of each class that train the machine, about
+from quotaline.llm.staging import staged
+
+SENTENCES = 12_000  # labelled sentences of each class that train the machine, about
 TEXTS = 4_000  # labelled texts of each class that they come from, and that set the scale of the scores, about
 SENTENCE_WORDS = 40  # longer sentences count as several
 LANDMARKS = 256
@@ -86,18 +88,18 @@ class Reader:
 
 
 def text_parts(text: str) -> Iterator[str]:
-    """A text in parts that begin and end at spaces where there are any, and overlap by a few words."""
-    start, overlap = 0, 4 * WORD
+    """A text in parts that end at white space where there is any nearby."""
+    start = 0
     while start + BLOCK_CHARS < len(text):
-        stop = max(text.rfind(" ", start + 2 * overlap, start + BLOCK_CHARS), start + BLOCK_CHARS // 2)
-        yield text[start:stop]
-        start = max(text.rfind(" ", start + 1, stop - overlap), stop - 2 * overlap)
+        space = text.rfind(" ", start + BLOCK_CHARS // 2, start + BLOCK_CHARS)
+        yield text[start:space if space > 0 else start + BLOCK_CHARS]
+        start = space if space > 0 else start + BLOCK_CHARS - 2 * WORD  # inside a long run, parts overlap
     yield text[start:]
 
 
 @dataclass
 class Machine:
-    """A trained machine: a weight per triple, a bias, and the share of toxic texts from each value on."""
+    """A trained machine: a weight per triple (none for number 0), a bias, and the share of toxic texts from each value on."""
 
     weights: np.ndarray
     bias: float
@@ -153,7 +155,7 @@ def train(words: pd.DataFrame, landmarks: int = LANDMARKS, penalty: float = 1e4)
     place[chosen] = range(len(chosen))
     own = place[word] >= 0
     np.add.at(marks, (number[own], place[word[own]]), weight[own])
-    near = np.zeros((len(words), len(chosen)))
+    near = np.zeros((len(words), len(chosen)), np.float32)
     shared = marks.any(axis=1)[number]  # other triples add nothing
     word, number, weight = word[shared], number[shared], weight[shared].astype(np.float32)
     for rows in np.split(np.arange(len(word)), np.flatnonzero(np.diff(word // 1024)) + 1):
@@ -162,19 +164,17 @@ def train(words: pd.DataFrame, landmarks: int = LANDMARKS, penalty: float = 1e4)
     size, axes = np.linalg.eigh(near[chosen])
     useful = size > 1e-6 * size.max(initial=0)
     project = axes[:, useful] / np.sqrt(size[useful])  # turns kernel values into coordinates
-    points = np.c_[near @ project, np.ones(len(words))]
+    points = np.c_[near @ project.astype(np.float32), np.ones(len(words), np.float32)]
 
-    signs = np.r_[np.ones(len(words)), -np.ones(len(words))]
-    costs = penalty * np.r_[toxic, clean]
-    both = np.r_[points, points]
     keep = np.eye(points.shape[1])
     keep[-1, -1] = 1e-6  # the bias is free
     plane = np.zeros(points.shape[1])
     for _ in range(50):  # Newton steps on the squared hinge loss, which is piecewise quadratic
-        active = (signs * (both @ plane) < 1) & (costs > 0)
-        part = both[active] * costs[active, None]
-        new = np.linalg.solve(keep + part.T @ both[active], part.T @ signs[active])
-        if np.allclose(new, plane, atol=1e-9):
+        value = points @ plane
+        above, below = penalty * toxic * (value < 1), penalty * clean * (value > -1)
+        new = np.linalg.solve(keep + (points * (above + below).astype(np.float32)[:, None]).T @ points,
+                              points.T @ (above - below))
+        if np.allclose(new, plane, atol=1e-6):
             break
         plane = new
     return marks @ (project @ plane[:-1]), float(plane[-1])
@@ -214,9 +214,11 @@ def learn(docs: DataFrame, labels: DataFrame, sentences: int = SENTENCES, texts:
     driver gets a value and a label for each of the texts. Three quarters of the texts train the machine, the rest
     set the scale. Null texts and labels teach nothing; without texts of both classes every score is 0.
     """
-    marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).where("toxic in (0, 1)")
+    marks = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic"))
+             .where("id is not null and toxic in (0, 1)").groupBy("id").agg(F.max("toxic").alias("toxic")))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
-    sample = chosen_texts(rows.join(marks.groupBy("id").agg(F.max("toxic").alias("toxic")), "id"), texts)
+    # About twice as many ids as ``texts`` are chosen, so they can be sent to the documents.
+    sample = staged(rows.join(F.broadcast(chosen_texts(marks, texts)), "id"), "labelled")
     scale = F.pmod(F.xxhash64("id", F.lit("scale")), F.lit(4)) == 0
 
     def fit(words: pd.DataFrame) -> pd.DataFrame:

@@ -168,11 +168,12 @@ def test_folded_weights_equal_the_kernel_with_landmarks():
 
 def test_words_across_blocks_count_whole(monkeypatch):
     reader, weights = toxicity.Reader(), np.random.default_rng(4).normal(size=toxicity.LETTERS ** 3)
+    weights[0] = 0
     machine = toxicity.Machine(weights, 0.0, [], [])
     text = " ".join(babble(random.Random(4), 300))
     whole = machine.value(reader, text)
     monkeypatch.setattr(toxicity, "BLOCK_CHARS", 400)
-    assert [p for p in toxicity.text_parts(text) if p not in text or len(p) > 400] == []
+    assert "".join(toxicity.text_parts(text)) == text
     assert machine.value(reader, text) == pytest.approx(whole)
 
 
