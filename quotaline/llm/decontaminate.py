@@ -24,9 +24,13 @@ SIMILARITY = 0.8
 BLOCK_WORDS = 1_000_000  # benchmark words looked up in one pass; bounds what is broadcast
 
 
+#: Scripts written without spaces: each of their characters is a word.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+
+
 def words(text: Column) -> Column:
-    """Hashes of the lower-cased runs of letters, marks and digits."""
-    runs = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"), "")
+    """Hashes of the lower-cased runs of letters, marks and digits, and of single characters of unspaced scripts."""
+    runs = F.array_remove(F.split(F.lower(text), rf"[^\p{{L}}\p{{M}}\p{{N}}]+|(?<={UNSPACED})|(?={UNSPACED})"), "")
     return F.transform(runs, lambda w: F.xxhash64(w))
 
 

@@ -104,7 +104,7 @@ def identify(text: Column, prototypes: dict[str, list[float]]) -> Column:
     null or has no letter is ``und`` with score 0, as is every text when nothing was learned.
     """
     names = sorted(prototypes)
-    vectors = np.array([prototypes[n] for n in names], np.float32).reshape(len(names), -1)
+    vectors = np.array([prototypes[n] for n in names], np.float32).reshape(len(names), -1 if names else DIMENSIONS)
     vectors /= np.sqrt((vectors ** 2).sum(axis=1, keepdims=True))
 
     @F.pandas_udf("lang string, score double")

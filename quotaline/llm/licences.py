@@ -170,10 +170,11 @@ class LicenceScanner:
     def _chain(runs: list[tuple[int, int, int]]) -> tuple[int, int, int]:
         """Covered words, start and end of the best chain of runs in template order."""
         runs.sort()
+        longest = max(size for *_, size in runs)
         best: list[tuple[int, int, int]] = []
         for i, (start, at, size) in enumerate(runs):
             own = (size, start, start + size)
-            for j in range(bisect_left(runs, (start - MAX_GAP - 200,)), i):
+            for j in range(bisect_left(runs, (start - MAX_GAP - longest,)), i):
                 before, before_at, before_size = runs[j]
                 gap, template_gap = start - before - before_size, at - before_at - before_size
                 overlap = max(0, -gap, -template_gap)

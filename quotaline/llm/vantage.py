@@ -28,11 +28,12 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 
 
 class VantageTree:
-    """A vantage-point tree over the distinct vectors of one shard."""
+    """A vantage-point tree over the distinct directions of one shard."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, keep: int):
-        """``keep``: how many ids, smallest first, a repeated vector can contribute."""
-        _, first, same = np.unique(vectors, axis=0, return_index=True, return_inverse=True)
+        """``keep``: how many ids, smallest first, a repeated direction can contribute."""
+        # Vectors of one direction are equally near to anything, so they share a point.
+        _, first, same = np.unique(np.round(unit(vectors), 12), axis=0, return_index=True, return_inverse=True)
         order = np.lexsort((ids, same := same.ravel()))
         starts = np.flatnonzero(np.r_[True, np.diff(same[order]) > 0])
         self.ids = [np.unique(x)[:keep] for x in np.split(ids[order], starts[1:])]
@@ -155,6 +156,6 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, relax: float = 1
              .sortWithinPartitions("dim", "shard", "asks")
              .mapInArrow(_search_shards(k, relax), "query_id long, vec_id long, score double")
              .distinct())
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc(F.round("score", 12)), "vec_id"))
     return (found.withColumn("rank", rank).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

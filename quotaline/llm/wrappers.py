@@ -4,8 +4,8 @@ A wrapper is a regular expression over a page's tokens without alternatives:
 tags, text slots, and groups that are optional or repeated. It starts as the
 first page. Each further page is aligned with it, and every mismatch turns into
 an optional group, a repeated group or a text slot. The slots outside menus,
-adverts and other page furniture can hold the main text. On a page that fills any
-of them inside an article element, only those count.
+adverts and other page furniture can hold the main text. A text that stands in the
+same slot on every page of a host belongs to the template, whatever its element is called.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from functools import cache
+from hashlib import blake2b
 from html import unescape
 
 import pandas as pd
@@ -20,7 +22,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotaline.llm.staging import staged
+
 TEXT = "#"
+DEPTH = 100  # elements nested deeper count as the one around them
+TEMPLATE_PAGES = 5  # pages that must share a text before it belongs to the template
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>|([^<]+|<)", re.DOTALL | re.IGNORECASE)
@@ -33,8 +39,8 @@ INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that hold an article.
 ARTICLE = {"article", "main"}
-#: Elements that never belong to the main text.
-FURNITURE = set("head nav header footer aside form button select textarea menu dialog fieldset object canvas".split())
+#: Elements that never belong to the main text. A form does if it holds the whole page.
+FURNITURE = set("head nav header footer aside button select textarea menu dialog fieldset object canvas".split())
 #: Words that make a class, id or role the name of page furniture.
 FURNITURE_NAMES = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
@@ -46,22 +52,38 @@ BESIDE_NAMES = set(
     "area articles bar body bottom box btn button buttons container content desktop div fixed form global google gpt group "
     "icon icons inner item items left link links list main mobile module outer page panel placeholder post posts primary "
     "right row secondary section site slot sticky top unit wrap wrapper".split())
-#: Elements that hold the text itself; their names never make them furniture.
+#: Elements that hold the text itself; their names never make them furniture, but an article can be a reader's comment.
 CONTENT = ARTICLE | set("html body h1 h2 h3 h4 h5 h6 p".split())
 #: Elements that close an open one of the same set, as their end tags may be left out.
 SIBLINGS = [{"p"}, {"li"}, {"dt", "dd"}, {"tr"}, {"td", "th"}, {"option"}]
 
 
+@cache
+def furniture_in(word: str) -> str | None:
+    """The furniture word in a name or in a compound such as topnav; empty for a word beside it, None for others."""
+    if word in FURNITURE_NAMES:
+        return word
+    if word in BESIDE_NAMES:
+        return ""
+    for at in range(2, len(word) - 1):
+        one, two = word[:at], word[at:]
+        if one in FURNITURE_NAMES and two in BESIDE_NAMES:
+            return one
+        if two in FURNITURE_NAMES and one in BESIDE_NAMES:
+            return two
+    return None
+
+
 def key_of(tag: str, attributes: str) -> str:
     """A tag with its furniture words: two pages' elements match if these agree."""
-    if tag in CONTENT:
+    if tag in CONTENT and tag != "article":
         return tag
     names: set[str] = set()
     for name in " ".join(m.strip("\"'") for m in _NAMES.findall(attributes.lower())).split():
-        words = set(_WORDS.findall(name))
-        if words <= FURNITURE_NAMES | BESIDE_NAMES:
-            names |= words & FURNITURE_NAMES
-    return ".".join([tag, *sorted(names)])
+        words = [furniture_in(w) for w in _WORDS.findall(name)]
+        if None not in words:
+            names |= {w for w in words if w}
+    return ".".join([tag, *sorted(names & {"comment", "comments"} if tag == "article" else names)])
 
 
 def blocks(html: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
@@ -72,6 +94,7 @@ def blocks(html: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
     """
     stack: list[str] = []
     pieces: list[str] = []
+    deeper = 0  # open elements beyond the depth that is kept
 
     def close() -> tuple[tuple[str, ...], str] | None:
         text = " ".join(unescape("".join(pieces)).split())
@@ -88,7 +111,9 @@ def blocks(html: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
         elif tag:
             if block := close():
                 yield block
-            if token[2]:
+            if token[2] and deeper:
+                deeper -= 1
+            elif token[2]:
                 for i in range(len(stack) - 1, -1, -1):
                     if stack[i].split(".")[0] == tag:
                         del stack[i:]
@@ -103,7 +128,10 @@ def blocks(html: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
                 if tag not in VOID:
                     if stack and stack[-1] == "p":  # a paragraph ends where another block begins
                         stack.pop()
-                    stack.append(key_of(tag, token[4]))
+                    if len(stack) < DEPTH:
+                        stack.append(key_of(tag, token[4]))
+                    else:
+                        deeper += 1
     if block := close():
         yield block
 
@@ -117,14 +145,14 @@ def _mark(*marks: str) -> str:
 
 
 def fold(nodes: list) -> list:
-    """Turn neighbours with the same key into one repeated group."""
-    out: list = []
+    """Turn nodes with the same key into one repeated group, at the place of the first."""
+    out: dict[str, list] = {}
     for key, mark, children in nodes:
-        if out and out[-1][0] == key:
-            out[-1] = [key, _mark(out[-1][1], mark, "+" if key != TEXT else ""), align(out[-1][2], children)]
+        if key in out:
+            out[key] = [key, _mark(out[key][1], mark, "+" if key != TEXT else ""), align(out[key][2], children)]
         else:
-            out.append([key, mark, children])
-    return out
+            out[key] = [key, mark, children]
+    return list(out.values())
 
 
 def align(one: list, two: list) -> list:
@@ -196,52 +224,94 @@ def text_slots(wrapper: list) -> list[str]:
     return sorted({"/".join(s) for s in slots})
 
 
-def main_text(html: str | None, slots: set[str]) -> str:
-    """The blocks of a page in ``slots``; only those in an article element if the page has any.
+def slot_text(path: str, text: str) -> str:
+    """A short digest of a text in its slot."""
+    return blake2b(f"{path}\n{text}".encode("utf-8", "replace"), digest_size=8).hexdigest()
 
-    Each page decides for itself, as a host can have pages with and without an article element.
+
+def main_text(html: str | None, slots: set[str], template: frozenset[str] | set[str] = frozenset()) -> str:
+    """The blocks of a page in ``slots`` that don't belong to the host's ``template``.
+
+    Each page decides for itself. A form counts only if there is nothing else. The blocks inside article
+    elements are the article, unless those outside are over three times as long and it is a teaser. If most of the text is on
+    every page, the pages are copies of each other and nothing is taken for a template.
     """
-    found = [(path, text) for path, text in blocks(html) if "/".join(path) in slots]
-    inside = [(path, text) for path, text in found if not ARTICLE.isdisjoint(path)]
-    return "\n".join(text for _, text in inside or found)
+    found = [("/".join(path), path, text) for path, text in blocks(html)]
+    found = [b for b in found if b[0] in slots]
+    found = [b for b in found if not any(key.split(".")[0] == "form" for key in b[1])] or found
+
+    def size(part: list) -> int:
+        return sum(len(text) for *_, text in part)
+
+    if template:
+        own = [b for b in found if slot_text(b[0], b[2]) not in template]
+        found = own if 2 * size(own) >= size(found) else found
+    inside, outside = ([b for b in found if ARTICLE.isdisjoint(b[1]) == out] for out in (False, True))
+    return "\n".join(text for *_, text in (inside if 3 * size(inside) >= size(outside) else outside))
+
+
+class Template:
+    """The texts that stand in the same slot on every page seen, for one host."""
+
+    def __init__(self):
+        self.slots: dict[str, list] = {}  # slot to its number of pages and the digests of the texts they share
+
+    def add(self, slots: dict[str, tuple[int, set[str]]]) -> None:
+        for slot, (pages, texts) in slots.items():
+            known = self.slots.setdefault(slot, [0, texts])
+            known[:] = known[0] + pages, known[1] & texts
 
 
 def _infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(host, html) to one wrapper per host and task."""
+    """(host, html) to one wrapper and template per host and task."""
     wrappers: dict[str, list] = {}
+    templates: dict[str, Template] = {}
     seen: set[tuple] = set()
     for batch in batches:
         for host, html in zip(batch.column(0).to_pylist(), batch.column(1)):
-            paths = []
-            for path, _ in blocks(html.as_py()):
+            paths: list[tuple[str, ...]] = []
+            texts: dict[str, tuple[int, set[str]]] = {}
+            for path, text in blocks(html.as_py()):
+                slot = "/".join(path)
+                texts.setdefault(slot, (1, set()))[1].add(slot_text(slot, text))
                 if paths[-2:] != [path, path]:  # more of the same add nothing
                     paths.append(path)
+            templates.setdefault(host, Template()).add(texts)
             shape = (host, hash(tuple(paths)))
             if paths and shape not in seen:  # a known shape changes nothing
                 if len(seen) < 100_000:
                     seen.add(shape)
                 page = wrapper_of(paths)
                 wrappers[host] = align(wrappers[host], page) if host in wrappers else page
+    shared = [json.dumps({slot: (n, sorted(t)) for slot, (n, t) in templates[h].slots.items()}) for h in wrappers]
     yield pa.RecordBatch.from_arrays([pa.array(list(wrappers), pa.string()),
-                                      pa.array([json.dumps(w) for w in wrappers.values()], pa.string())],
-                                     ["host", "wrapper"])
+                                      pa.array([json.dumps(w) for w in wrappers.values()], pa.string()),
+                                      pa.array(shared, pa.string())], ["host", "wrapper", "template"])
 
 
 def _merge(parts: pd.DataFrame) -> pd.DataFrame:
     wrapper: list | None = None
     for text in parts["wrapper"].drop_duplicates().sort_values():
         wrapper = json.loads(text) if wrapper is None else align(wrapper, json.loads(text))
-    return pd.DataFrame({"host": parts["host"][:1], "pattern": [pattern(wrapper)], "slots": [text_slots(wrapper)]})
+    template = Template()
+    for text in parts["template"]:
+        template.add({slot: (n, set(texts)) for slot, (n, texts) in json.loads(text).items()})
+    shared = sorted(t for n, texts in template.slots.values() if n >= TEMPLATE_PAGES for t in texts)
+    return pd.DataFrame({"host": parts["host"][:1], "pattern": [pattern(wrapper)], "slots": [text_slots(wrapper)],
+                         "template": [shared]})
 
 
 def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """One row per host: ``host``, the wrapper's ``pattern`` and the ``slots`` that can hold main text.
+    """One row per host: ``host``, the wrapper's ``pattern``, the ``slots`` that can hold main text and the ``template``.
 
-    Every page takes part. Each task first aligns its own pages, so only one small
+    The template holds digests of the texts that are the same on all pages with their slot, from
+    ``TEMPLATE_PAGES`` pages on. Every page takes part. Each task first aligns its own pages, so only one small
     wrapper per host and task is shuffled. Pages without a host share one wrapper.
     """
-    parts = pages.select(host(url_col), F.col(html_col).alias("html")).mapInArrow(_infer, "host string, wrapper string")
-    return parts.groupBy("host").applyInPandas(_merge, "host string, pattern string, slots array<string>")
+    parts = pages.select(host(url_col), F.col(html_col).alias("html")).mapInArrow(
+        _infer, "host string, wrapper string, template string")
+    return parts.groupBy("host").applyInPandas(
+        _merge, "host string, pattern string, slots array<string>, template array<string>")
 
 
 def host(url_col: str = "url"):
@@ -253,21 +323,22 @@ def host(url_col: str = "url"):
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """The main text of every page: id, url, ``text`` (blocks joined by line ends) and ``n_chars``.
 
-    A null or empty page has an empty text. Repeated rows stay, and other columns
-    are not read.
+    A null or empty page has an empty text. Repeated rows stay, other columns are not read,
+    and an empty table gives an empty result. The wrappers are written first, so that Spark knows their
+    size and sends them to the pages while they are small.
     """
     @F.pandas_udf("string")
-    def text(htmls: pd.Series, slots: pd.Series) -> pd.Series:
-        known: dict[str, set] = {}
+    def text(htmls: pd.Series, slots: pd.Series, templates: pd.Series) -> pd.Series:
+        known: dict[str, set] = {"": set()}
         out = []
-        for html, wanted in zip(htmls, slots):
-            wanted = wanted or ""
-            paths = known.setdefault(wanted, set(wanted.split("\n")))
-            out.append(main_text(html, paths))
+        for html, *lists in zip(htmls, slots, templates):
+            wanted, template = (known.setdefault(x or "", set((x or "").split("\n"))) for x in lists)
+            out.append(main_text(html, wanted, template))
         return pd.Series(out, dtype=object)
 
     rows = pages.select(F.col(id_col), F.col(url_col), F.col(html_col).alias("_html"), host(url_col).alias("_host"))
-    slots = infer_wrappers(pages, url_col, html_col).select(F.col("host").alias("_host"),
-                                                            F.array_join("slots", "\n").alias("_slots"))
-    return (rows.join(slots, "_host", "left").select(id_col, url_col, text("_html", "_slots").alias("text"))
+    wrappers = staged(infer_wrappers(pages, url_col, html_col).select(
+        F.col("host").alias("_host"), F.array_join("slots", "\n").alias("_slots"),
+        F.array_join("template", "\n").alias("_template")), "wrappers")
+    return (rows.join(wrappers, "_host", "left").select(id_col, url_col, text("_html", "_slots", "_template").alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))

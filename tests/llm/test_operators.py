@@ -50,6 +50,14 @@ def test_nearest_against_brute_force(spark, relax, least):
     assert {r["query_id"] for r in found} == set(range(0, 600, 50))
 
 
+def test_scaled_copies_of_a_vector_tie(spark):
+    rows = [(i, [0.3 * i, 0.7 * i, 0.11 * i]) for i in range(1, 41)] + [(0, [1.0, 2.0, 0.5])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    for shard_rows in (8192, 10):
+        found = vantage.nearest(df, df.where("vec_id = 0"), k=5, shard_rows=shard_rows).orderBy("rank").collect()
+        assert [r["vec_id"] for r in found] == [1, 2, 3, 4, 5]
+
+
 def test_trie_join_finds_all_close_codes(spark):
     rng = random.Random(2)
     codes = [rng.getrandbits(64) for _ in range(60)]
@@ -96,6 +104,14 @@ def test_decontamination_tolerates_replaced_words(spark):
         assert {(r["doc_id"], r["item_id"]): r["n_equal"] for r in found} == {(1, 0): 20, (2, 1): 18}
 
 
+def test_decontamination_of_texts_without_spaces(spark):
+    item = "天地玄黄宇宙洪荒日月盈昃辰宿列张寒来暑往"
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    texts = {1: f"前言{item}后记", 2: f"前言{item[:9]}改{item[10:]}", 3: item[::-1]}
+    found = decontaminate.contaminated(docs(spark, texts), bench).collect()
+    assert {r["doc_id"]: r["n_equal"] for r in found} == {1: 20, 2: 19}
+
+
 def test_decontamination_finds_short_items_wherever_words_are_replaced(spark):
     rng = random.Random(7)
     items = {n: sentence(rng, n) for n in (16, 18, 20)}
@@ -179,7 +195,6 @@ def test_packing_round_trip(spark):
     texts = {1: "It's  two spaces\n and \t tabs ", 2: None, 3: "", 4: "größe naïve 12345 " * 40, 5: "<|endoftext|> x", 6: "a b\nc d"}
     rows = packing.pack(docs(spark, texts), path, length=64).collect()
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     for i, text in texts.items():
         own = sorted((r for r in rows if r["doc_id"] == i), key=lambda r: r["piece"])
         ids = np.frombuffer(b"".join(r["ids"] for r in own), "<u4").tolist()
@@ -209,6 +224,19 @@ def test_language_on_held_out_texts(spark):
     assert {r["doc_id"]: r["lang_pred"] for r in out if r["doc_id"] >= 900} == {900: "und", 901: "und", 902: "xx"}
 
 
+def test_language_without_labels_or_rows(spark):
+    rows = spark.createDataFrame([(1, "some words", None), (2, None, None)], "doc_id long, text string, lang string")
+    assert {r["lang_pred"] for r in language.identify_documents(rows).collect()} == {"und"}
+    assert language.identify_documents(rows.where("false")).count() == 0
+
+
+def test_pipeline_names_missing_languages(spark):
+    rows = [(i, f"{w} {w}s {w}en", lang) for i in range(30) for w, lang in [(("balo", "xx"), ("schung", "yy"))[i % 2]]]
+    rows += [(50, "balo balos", None), (51, "schung", "und"), (52, "schung", "xx"), (53, "!", "xx")]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert {r["doc_id"]: r["lang"] for r in kept.where("doc_id >= 50").collect()} == {50: "xx", 51: "yy", 52: "xx"}
+
+
 @pytest.mark.parametrize("label", [None, "und"])
 def test_unlabelled_documents_with_letters_stay(spark, label):
     texts = {1: "some words", 2: None, 3: "12 !", 4: "Ünï", 5: "語"}
@@ -228,6 +256,14 @@ def test_licence_phrases_and_notices(spark):
     assert out[5]["base_labels"] == ["cc-by", "gpl"] and out[5]["starts"] == [1, 5]
 
 
+def test_long_notices_with_a_changed_word(spark):
+    rng = random.Random(11)
+    notice = sentence(rng, 420)
+    changed = notice[:210] + ["other"] + notice[211:]
+    out = licences.scan_licences(docs(spark, {1: " ".join(changed)}), notices={"long": [" ".join(notice)]}).first()
+    assert out["labels"] == ["long"] and out["score"] > 0.99
+
+
 def test_page_text_without_furniture(spark):
     page = ("<html><head><title>T</title><script>if (a<b) x='</p>'</script></head><body><nav><ul><li>m<li>n</ul></nav>"
             "<div class='cookie-notice'>c</div><article><h1>Head</h1><p>One &amp; <b>t</b>wo<br>three<p>Four\n five</p>"
@@ -251,6 +287,37 @@ def test_pages_with_and_without_an_article_on_one_host(spark):
     assert {r["page_id"]: r["text"] for r in out} == {1: "In", 2: "Out", 3: "In", 4: "Out", 5: "Out"}
 
 
+def pages(spark, htmls: list):
+    return spark.createDataFrame([(i, "http://a.example/", h, "x") for i, h in enumerate(htmls)],
+                                 "page_id long, url string, html string, _host string")
+
+
+def test_texts_on_every_page_of_a_host_are_its_template(spark):
+    rng = random.Random(10)
+    stories = [" ".join(sentence(rng, 30)) for _ in range(8)]
+    htmls = [f"<div>Join our list today</div><div><h2>News</h2><p>{s}</p></div><div>All times are local</div>" for s in stories]
+    out = wrappers.extract_text(pages(spark, htmls)).collect()
+    assert {r["page_id"]: r["text"] for r in out} == dict(enumerate(stories))
+    few = wrappers.extract_text(pages(spark, htmls[:2])).collect()  # too few pages to tell
+    assert {r["text"].count("\n") for r in few} == {3}
+    copies = wrappers.extract_text(pages(spark, htmls[:1] * 9)).collect()
+    assert len(copies) == 9 and {r["text"] for r in copies} == {few[0]["text"] if few[0]["page_id"] == 0 else few[1]["text"]}
+    assert wrappers.extract_text(pages(spark, htmls).where("false")).count() == 0
+
+
+def test_the_longer_part_is_the_article_and_forms_can_hold_pages(spark):
+    story = "A long story about many things that goes on for a while."
+    htmls = [f"<article>Teaser</article><div>{story}</div>", f"<form><div>{story}</div></form>", f"<p>{story}</p><form>Name</form>"]
+    for html in htmls:
+        assert wrappers.extract_text(pages(spark, [html])).first()["text"] == story
+
+
+def test_pages_nested_without_end(spark):
+    htmls = ["<div>x" * 100_000, "<div>" * 5000 + "y" + "</div>" * 5000 + "<p>z", "<i>a</i><div>b<p>c" * 3000]
+    found = {r["page_id"]: r["text"] for r in wrappers.extract_text(pages(spark, htmls)).collect()}
+    assert found[0].count("x") == 100_000 and found[1] == "y\nz" and found[2].count("b") == 3000
+
+
 def test_names_that_only_mention_furniture_keep_the_text():
     def kept(html: str) -> str:
         return wrappers.main_text(html, set(wrappers.text_slots(wrappers.wrapper_of([path for path, _ in wrappers.blocks(html)]))))
@@ -259,7 +326,8 @@ def test_names_that_only_mention_furniture_keep_the_text():
         for tag in ("body", "main", "article", "section", "div", "h2", "p"):
             assert kept(f"<{tag} class='{name}'>text</{tag}>") == "text", (tag, name)
     assert kept("<body id=search><h2 id='comments'>Head</h2><p class=notice>text</p></body>") == "Head\ntext"
-    for name in ("ad", "ad-300x250", "cookie-notice", "main-nav", "sidebar-left", "box share-buttons", "related-posts", "menu__item"):
+    assert kept("<article class='comment'>reader</article><article>text</article>") == "text"
+    for name in ("commentlist", "cookiebar", "topnav", "ad", "ad-300x250", "cookie-notice", "main-nav", "sidebar-left", "box share-buttons", "related-posts", "menu__item"):
         assert kept(f"<div class='{name}'>other</div><p>text</p>") == "text", name
 
 
