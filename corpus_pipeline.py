@@ -3,7 +3,7 @@
 Each stage takes the documents that the one before kept. All but the last return
 the same columns as the documents table:
 
-1. ``language``: documents without any recognisable language go.
+1. ``language``: unlabelled documents get their language; those without any go.
 2. ``near_duplicates``: one document of each group of near copies stays.
 3. ``repeated_passages``: a passage that several documents hold stays in the first.
 4. ``decontamination``: documents that hold benchmark items go.
@@ -22,15 +22,17 @@ from quotaline.sources.tables import load_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents in which no language is found: null texts and texts without letters.
+    """Name the language of unlabelled documents and drop those in which none is found.
 
-    Without any labelled text there is no language to learn, and all texts with letters stay.
+    None is found in null texts and texts without letters. Labels stay as they are. Without any
+    labelled text there is no language to learn: all texts with letters stay, unlabelled.
     """
     prototypes = language.learn(docs.where(F.col("lang") != language.UNKNOWN))
     if not prototypes:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = docs.withColumn("_found", language.identify(F.col("text"), prototypes))
-    return found.where(F.col("_found.lang") != language.UNKNOWN).select(docs.columns)
+    found = docs.withColumn("_found", language.identify(F.col("text"), prototypes)["lang"])
+    known = F.coalesce(F.nullif("lang", F.lit(language.UNKNOWN)), "_found")
+    return found.where(F.col("_found") != language.UNKNOWN).withColumn("lang", known).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
