@@ -13,6 +13,7 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, TimestampType
 
 # Record statuses that remove a line from every report.
 EXCLUDED_STATUSES = ("Test", "Deleted")
@@ -145,6 +146,16 @@ def line_copies(df: DataFrame, name: str = "copies") -> DataFrame:
     return df.repartition(*df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias(name))
 
 
+def line_digest(schema: StructType) -> Column:
+    """SHA-256 of a whole line of ``schema``; two lines agree only if every column does.
+
+    The text form is JSON, which cuts instants to milliseconds, so those count as whole microseconds.
+    """
+    return F.sha2(F.to_json(F.struct(*[
+        F.unix_micros(f.name).alias(f.name) if isinstance(f.dataType, TimestampType) else F.col(f.name)
+        for f in schema.fields])), 256)
+
+
 def is_open(status: str | Column = "booking_status") -> Column:
     """Open deals: any non-null status other than won or lost."""
     s = col_of(status)

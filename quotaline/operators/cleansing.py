@@ -77,26 +77,38 @@ def active_deals(deals: DataFrame) -> DataFrame:
     return deals.where(kept_status())
 
 
-def ingest_commission(raw: DataFrame) -> DataFrame:
-    out = distinct_lines(raw)
-    out = out.withColumns({c: clean_text(c) for c in ("rep_name", "manager_name")})
+def cleanse_commission_lines(lines: DataFrame) -> DataFrame:
+    """Trim names and zero-fill amounts of already de-repeated lines."""
+    out = lines.withColumns({c: clean_text(c) for c in ("rep_name", "manager_name")})
     out = fill_zero(out, decimals=("quota", "actual_bookings"))
     return out.select("rep_id", "rep_name", "manager_name", "month", "quota",
                       "actual_bookings", "commission_rate")
 
 
+def ingest_commission(raw: DataFrame) -> DataFrame:
+    return cleanse_commission_lines(distinct_lines(raw))
+
+
 def distinct_forecasts(raw: DataFrame) -> DataFrame:
     """Forecast lines once each with trimmed names; amounts keep their nulls."""
-    out = distinct_lines(raw)
-    out = out.withColumns({c: clean_text(c) for c in ("rep_name", "manager_name")})
+    return trim_forecast_lines(distinct_lines(raw))
+
+
+def trim_forecast_lines(lines: DataFrame) -> DataFrame:
+    out = lines.withColumns({c: clean_text(c) for c in ("rep_name", "manager_name")})
     return out.select("rep_id", "rep_name", "manager_name", "forecast_month", "cy_forecast",
                       "fb_forecast", "actual_bookings", "product_type", "region")
 
 
+def cleanse_forecast_lines(lines: DataFrame) -> DataFrame:
+    """Trim names and zero-fill amounts of already de-repeated lines."""
+    return fill_zero(trim_forecast_lines(lines),
+                     decimals=("cy_forecast", "fb_forecast", "actual_bookings"))
+
+
 def ingest_forecast(raw: DataFrame) -> DataFrame:
     """Conformed forecast table: as :func:`distinct_forecasts`, null amounts 0.00."""
-    return fill_zero(distinct_forecasts(raw),
-                     decimals=("cy_forecast", "fb_forecast", "actual_bookings"))
+    return cleanse_forecast_lines(distinct_lines(raw))
 
 
 def speaking_flag(c: str = "speaking_session") -> F.Column:

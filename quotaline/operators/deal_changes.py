@@ -121,7 +121,8 @@ def latest_changes(accepted: DataFrame) -> DataFrame:
     return accepted.groupBy("deal_id").agg(latest_change_agg()).select("deal_id", "c.*")
 
 
-def merge_deal_changes(deals: DataFrame, accepted: DataFrame, reps: DataFrame) -> DataFrame:
+def merge_deal_changes(deals: DataFrame, accepted: DataFrame, reps: DataFrame,
+                       source: str | None = None) -> DataFrame:
     """Upsert the latest accepted change of each deal into the deal snapshot.
 
     A change replaces the deal when the deal is new or its ``updated_at`` is
@@ -129,7 +130,8 @@ def merge_deal_changes(deals: DataFrame, accepted: DataFrame, reps: DataFrame) -
     rep master and ``product_type`` is kept. One full outer join on the
     unique deal id chooses every column at once, so no deal is lost or
     duplicated and the change side is computed once; reapplying the same
-    changes gives the same table.
+    changes gives the same table. With ``source``, a column of that name holds the
+    file of the change that a row came from, and null for rows of ``deals``.
     """
     latest = latest_changes(accepted)
     d = deals.select(*DEAL_COLUMNS).alias("d")
@@ -149,7 +151,8 @@ def merge_deal_changes(deals: DataFrame, accepted: DataFrame, reps: DataFrame) -
           for out, src in from_change.items()],
         F.col("d.rep_name").alias("_old_rep_name"),
         F.col("d.manager_name").alias("_old_manager_name"),
-        F.col("d.product_type").alias("product_type"))
+        F.col("d.product_type").alias("product_type"),
+        F.when(take, F.coalesce("c.source_file", F.lit(""))).alias("_source"))
     names = reps.select(F.col("rep_id").alias("_n_rep_id"), F.col("rep_name").alias("_n_name"),
                         F.col("manager_name").alias("_n_manager"))
     named = picked.join(names, F.col("_take") & (F.col("rep_id") == F.col("_n_rep_id")), "left")
@@ -158,7 +161,7 @@ def merge_deal_changes(deals: DataFrame, accepted: DataFrame, reps: DataFrame) -
           .alias("rep_name") if x == "rep_name" else
           F.when(F.col("_take"), F.col("_n_manager")).otherwise(F.col("_old_manager_name"))
           .alias("manager_name") if x == "manager_name" else F.col(x)
-          for x in DEAL_COLUMNS])
+          for x in DEAL_COLUMNS], *([F.col("_source").alias(source)] if source else []))
 
 
 def stage_transitions(accepted: DataFrame) -> DataFrame:
