@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotaline.operators import activity as act
 from quotaline.operators import bookings as bk
 from quotaline.operators import commission as cm
+from quotaline.operators import history as hi
 from quotaline.operators import models as ml
 from quotaline.operators import quality as qa
 from quotaline.operators import reconcile as rc
@@ -363,6 +364,37 @@ def exception_log_job(spark: SparkSession, root: str) -> DataFrame:
         activity_kept=activity.kept)
 
 
+# Deals, accounts and deliveries over time ---------------------------------------
+
+def open_deal_movement_job(spark: SparkSession, root: str) -> DataFrame:
+    return hi.open_deal_movement(conform_deal_changes(_t(spark, root).deal_changes).accepted)
+
+
+def deal_touchpoints_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return hi.deal_touchpoints(_deals(t), _activity(t))
+
+
+def commission_adjustments_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return hi.commission_adjustments(t.deals, conform_deal_changes(t.deal_changes).accepted, t.reps)
+
+
+def feed_volume_check_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return hi.feed_volume_check(t.feed_arrivals, qa.loaded_rows(t.rep_activity, t.deal_changes))
+
+
+def match_unknown_sponsors_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return hi.match_unknown_sponsors(ingest_sponsorships(t.sponsorships), t.accounts)
+
+
+def leadership_rollup_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return hi.leadership_rollup(_activity(t), t.reps)
+
+
 # Learned scores -------------------------------------------------------------
 
 def deal_win_probability_job(spark: SparkSession, root: str) -> DataFrame:

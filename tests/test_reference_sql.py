@@ -5,14 +5,14 @@ from __future__ import annotations
 import pytest
 
 from quotaline.operators import (activity_sql, bookings_sql, commission_sql, deal_changes_sql,
-                                 quality_sql, reconcile_sql)
+                                 history_sql, quality_sql, reconcile_sql)
 from quotaline.plans import jobs
 
 from compare import assert_same, duck
 
 ORACLES = {}
-for module in (activity_sql, bookings_sql, commission_sql, deal_changes_sql, quality_sql,
-               reconcile_sql):
+for module in (activity_sql, bookings_sql, commission_sql, deal_changes_sql, history_sql,
+               quality_sql, reconcile_sql):
     ORACLES.update(module.ORACLES)
 
 
