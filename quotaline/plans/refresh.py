@@ -14,7 +14,6 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +23,7 @@ from quotaline.operators import deal_changes as dc
 from quotaline.operators.quality import log_rows
 from quotaline.session import new_work_dir
 from quotaline.sources.sinks import write_table
-from quotaline.sources.tables import load_table
+from quotaline.sources.tables import load_table, read_if_any
 
 COMMITS = ("run bigint, feed string, files array<string>, lines_read bigint, kept bigint, excluded bigint, "
            "repeated bigint")
@@ -75,12 +74,7 @@ class CleansedStore:
     @cached_property
     def commits(self) -> list[Row]:
         """One row per refresh and feed that it took in, in order."""
-        try:
-            return self.spark.read.schema(COMMITS).parquet(f"{self.root}/commits").orderBy("run", "feed").collect()
-        except AnalysisException as missing:
-            if missing.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return []
+        return read_if_any(self.spark, f"{self.root}/commits", COMMITS).orderBy("run", "feed").collect()
 
     def _folders(self, kind: str, feed: str) -> list[str]:
         return [f"{self.root}/{kind}/{feed}/run={c.run}" for c in self.commits if c.feed == feed]

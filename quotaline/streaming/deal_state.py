@@ -12,6 +12,7 @@ deal table is the snapshot merged with the latest change of each deal.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,7 +21,7 @@ from pyspark.sql.types import StructType
 from quotaline.operators.deal_changes import (accepted_columns, conform_lines,
                                               latest_change_agg, latest_changes,
                                               merge_deal_changes)
-from quotaline.streaming.activity_files import MAX_FILE_AGE, read_batches, write_batch_partition
+from quotaline.streaming.activity_files import file_stream, new_lines, read_batches, write_batch_partition
 
 
 def start_deal_state(spark: SparkSession, landing: str, schema: StructType, changes: str,
@@ -31,12 +32,7 @@ def start_deal_state(spark: SparkSession, landing: str, schema: StructType, chan
 
     ``fmt`` is the landing files' format (Parquet, or CSV with a header row).
     """
-    reader = spark.readStream.schema(schema).format(fmt).option("maxFileAge", MAX_FILE_AGE)
-    if fmt == "csv":
-        reader = reader.option("header", True)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    ruled = conform_lines(reader.load(landing))
+    ruled = conform_lines(file_stream(spark, landing, schema, max_files_per_trigger, fmt))
     accepted = ruled.where(F.col("rule").isNull()).select(*accepted_columns())
     latest = accepted.groupBy("deal_id").agg(latest_change_agg()).select("deal_id", "c.*")
 
@@ -44,7 +40,12 @@ def start_deal_state(spark: SparkSession, landing: str, schema: StructType, chan
         write_batch_partition(batch, changes, batch_id)
 
     def write_rejected(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(_rejected_log(batch), rejected, batch_id)
+        # A rejected line is logged once, however often it is delivered.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_batch_partition(_rejected_log(new_lines(batch, batch_id, f"{checkpoint}/rejected/lines")), rejected, batch_id)
+        finally:
+            batch.unpersist()
 
     def start(df: DataFrame, fn, mode: str, name: str) -> StreamingQuery:
         w = (df.writeStream.outputMode(mode).foreachBatch(fn)
@@ -53,8 +54,7 @@ def start_deal_state(spark: SparkSession, landing: str, schema: StructType, chan
 
     raw_cols = schema.fieldNames()
     q1 = start(latest, write_latest, "update", "latest")
-    # A rejected line is logged once, however often it is delivered.
-    q2 = start(ruled.where(F.col("rule").isNotNull()).select(*raw_cols, "rule").dropDuplicates(),
+    q2 = start(ruled.where(F.col("rule").isNotNull()).select(*raw_cols, "rule"),
                write_rejected, "append", "rejected")
     return q1, q2
 
