@@ -39,9 +39,9 @@ def _windows(rows: DataFrame, masks: tuple[str, ...]) -> DataFrame:
     # The outer form spares a filter on the array's size, which would split every text again.
     placed = rows.select("*", F.posexplode_outer("words").alias("at", "_"))
     seeds = [F.when(F.col("at") + len(mask) <= F.size("words"),
-                    F.xxhash64(F.lit(number), *(F.get("words", F.col("at") + i)
-                                                for i, bit in enumerate(mask) if bit == "1")))
-             for number, mask in enumerate(masks)]
+                    F.xxhash64(F.lit(int(mask, 2)), *(F.get("words", F.col("at") + i)
+                                                      for i, bit in enumerate(mask) if bit == "1")))
+             for mask in masks]
     return placed.select(*rows.columns, "at", F.explode(F.array(*seeds)).alias("seed"))
 
 
@@ -81,21 +81,28 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_WOR
     Returns (id, item, ``n_words`` of the item, ``n_equal`` words). A document
     holds an item if a stretch in which at least ``similarity`` of the words are
     equal has ``min_words`` equal words, or ``similarity`` of the item where that
-    is less. Items under 13 words can escape when some of their words were replaced.
-    Items shorter than the shortest mask can't identify a text and never match; nor do null texts. Rows without an id take no part, repeated
+    is less. Items under 13 words can escape when some of their words were replaced,
+    and items shorter than every mask are only found unchanged. A benchmark item of one or
+    two common words is thus in many documents; leave such items out of ``benchmark``.
+    Null texts and texts without words never match. Rows without an id take no part, repeated
     rows count once, and other columns are not read. A benchmark of any size is
     looked up in blocks.
     """
     items = (benchmark.select(F.col(item_col).alias("item"), words(F.col(item_text_col)).alias("item_words"))
              .where("item is not null and item_words is not null").distinct())
     total = items.agg(F.sum(F.size("item_words"))).first()[0] or 0
+    least = min(map(len, masks))
+    sizes = items.select(F.size("item_words").alias("n")).where(F.col("n").between(1, least - 1)).distinct().collect()
+    whole = {r.n: "1" * r.n for r in sizes}  # masks that cover a short item as a whole
     texts = docs.select(F.col(id_col).alias("id"), words(F.col(text_col)).alias("words")).where("id is not null")
-    places = _windows(texts, masks)
+    places = _windows(texts, (*masks, *whole.values()))
     blocks = max(1, -(-total // block_words))
     found = []
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block)
-        seeds = (_windows(part.withColumnRenamed("item_words", "words"), masks).where("seed is not null")
+        named = part.withColumnRenamed("item_words", "words")
+        placed = [_windows(named, masks), *(_windows(named.where(F.size("words") == n), (mask,)) for n, mask in whole.items())]
+        seeds = (reduce(DataFrame.union, placed).where("seed is not null")
                  .select("seed", "item", F.col("at").alias("item_at")))
         hits = (places.join(F.broadcast(seeds), "seed").join(F.broadcast(part), "item")
                 .withColumn("shift", F.col("at") - F.col("item_at")))

@@ -112,6 +112,14 @@ def test_decontamination_of_texts_without_spaces(spark):
     assert {r["doc_id"]: r["n_equal"] for r in found} == {1: 20, 2: 19}
 
 
+def test_decontamination_finds_items_shorter_than_every_mask_unchanged(spark):
+    bench = spark.createDataFrame([(1, "Who wrote it?"), (2, "one"), (3, "who wrote it in the first place of all"), (4, "?")],
+                                  "item_id long, text string")
+    texts = {1: "Well, who wrote it then", 2: "who never wrote it", 3: "One", 4: "in the first", 5: None}
+    found = decontaminate.contaminated(docs(spark, texts), bench).collect()
+    assert {(r["doc_id"], r["item_id"]): r["n_equal"] for r in found} == {(1, 1): 3, (3, 2): 1}
+
+
 def test_decontamination_finds_short_items_wherever_words_are_replaced(spark):
     rng = random.Random(7)
     items = {n: sentence(rng, n) for n in (16, 18, 20)}
