@@ -24,9 +24,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotaline.llm.staging import staged
+from quotaline.llm.tokens import text_blocks
 
 MIN_WORDS = 50
 GROUP_ROWS = 20_000  # suffixes with one anchor that are sorted in one task
+BLOCK_BYTES = 1 << 20  # text whose suffixes a task holds at a time
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
@@ -109,8 +111,8 @@ def _add_context(anchor: int, reach: int):
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc, text, places, grams, hot in zip(*(c.to_pylist() for c in batch.columns)):
+        for rows in (block for batch in batches for block in text_blocks(batch, "text", BLOCK_BYTES)):
+            for doc, text, places, grams, hot in zip(*(c.to_pylist() for c in rows.columns)):
                 hashes = word_hashes(text)
                 at = np.array(places)
                 padded = np.r_[np.zeros(reach, np.uint32), hashes, np.zeros(reach, np.uint32)]
@@ -307,5 +309,6 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, id_col:
     spans = found.groupBy(F.col(id_col).alias("_id")).agg(
         F.collect_list(F.struct("start_word", "end_word")).alias("_spans"))
     joined = docs.join(spans, F.col(id_col) == F.col("_id"), "left")
+    repeats = F.when(F.col("_spans").isNotNull(), F.col(text_col))  # only these texts leave the JVM
     return joined.withColumn(text_col, F.when(F.col("_spans").isNull(), F.col(text_col))
-                             .otherwise(cut(F.col(text_col), F.col("_spans")))).select(docs.columns)
+                             .otherwise(cut(repeats, F.col("_spans")))).select(docs.columns)
