@@ -30,8 +30,11 @@ UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer
 
 def words(text: Column) -> Column:
     """Hashes of the lower-cased runs of letters, marks and digits, and of single characters of unspaced scripts."""
-    runs = F.array_remove(F.split(F.lower(text), rf"[^\p{{L}}\p{{M}}\p{{N}}]+|(?<={UNSPACED})|(?={UNSPACED})"), "")
-    return F.transform(runs, lambda w: F.xxhash64(w))
+    between = r"[^\p{L}\p{M}\p{N}]+"
+    # Looking around every character for such a script costs more than looking for one first.
+    runs = F.when(text.rlike(UNSPACED), F.split(F.lower(text), rf"{between}|(?<={UNSPACED})|(?={UNSPACED})")
+                  ).otherwise(F.split(F.lower(text), between))
+    return F.transform(F.array_remove(runs, ""), lambda w: F.xxhash64(w))
 
 
 def _windows(rows: DataFrame, masks: tuple[str, ...]) -> DataFrame:
