@@ -149,10 +149,11 @@ def weekly_cycle(spark: SparkSession, root: str, out_root: str,
                 act.rep_leaderboard(kept, reps, cycle_date), ["manager_name", "team_rank"]),
             "weekly_sales_progression_tracker": (act.weekly_activity_trend(kept, reps),
                                                  ["rep_id", F.desc("week_start_date")]),
-            "weekly_sales_progression_tracker_declines": act.declining_activity(kept, reps,
-                                                                                cycle_date),
-            "weekly_sales_progression_tracker_stale_deals": bk.stale_open_deals(
-                deals, act.account_engagement(kept), cycle_date),
+            "weekly_sales_progression_tracker_declines": (
+                act.declining_activity(kept, reps, cycle_date), ["rep_id"]),
+            "weekly_sales_progression_tracker_stale_deals": (
+                bk.stale_open_deals(deals, act.account_engagement(kept), cycle_date),
+                [F.desc_nulls_first("days_since_activity"), "deal_id"]),
         }
         result.written.update(write_reports(reports, f"{out_root}/reports", f"{out_root}/runs/{run_id}/reports", fmt))
     return result
@@ -190,19 +191,23 @@ def monthly_cycle(spark: SparkSession, root: str, out_root: str,
         reports = {
             "monthly_bookings_file": (bk.monthly_bookings(deals, quota, reps),
                                       ["yr", "mn", F.desc("monthly_value")]),
-            "monthly_bookings_file_team_share": bk.team_bookings_share(deals, reps, as_of),
-            "monthly_bookings_file_cohorts": bk.deal_cohorts(deals),
-            "monthly_bookings_file_region_quarter": bk.region_quarter_rollup(deals),
+            "monthly_bookings_file_team_share": (bk.team_bookings_share(deals, reps, as_of),
+                                                 ["manager_name", "team_rank"]),
+            "monthly_bookings_file_cohorts": (bk.deal_cohorts(deals), ["cohort_yr", "cohort_mn"]),
+            "monthly_bookings_file_region_quarter": (bk.region_quarter_rollup(deals),
+                                                     ["region", "yr", "qtr"]),
             "monthly_forecasting_file": (cm.forecast_variance(forecasts),
                                          [F.desc("forecast_month"),
                                           F.desc(F.abs(F.col("cy_variance_pct")))]),
-            "monthly_forecasting_file_managers": cm.manager_forecast_rollup(forecasts),
+            "monthly_forecasting_file_managers": (cm.manager_forecast_rollup(forecasts),
+                                                  ["manager_name", "forecast_month"]),
             "monthly_commission_register": (cm.commission_register(deals, reps),
                                             ["yr", "mn", F.desc("commission_earned")]),
-            "monthly_commission_register_consistent": bk.consistent_performers(
-                deals, quota, reps, as_of),
-            "monthly_commission_register_flat_rate": cm.flat_rate_commission(
-                spark.read.parquet(commission_path)),
+            "monthly_commission_register_consistent": (
+                bk.consistent_performers(deals, quota, reps, as_of),
+                [F.desc("avg_attainment_pct"), "rep_id"]),
+            "monthly_commission_register_flat_rate": (
+                cm.flat_rate_commission(spark.read.parquet(commission_path)), ["rep_id", "month"]),
         }
         result.written.update(write_reports(reports, f"{out_root}/reports", f"{out_root}/runs/{run_id}/reports", fmt))
     return result

@@ -92,3 +92,19 @@ def test_monthly_cycle_merges_deal_changes_and_publishes(spark, data_dir):
     merged = spark.read.parquet(f"{out}/runs/m-1/cleansed/deals")
     assert merged.count() == merged.select("deal_id").distinct().count()
     assert merged.count() >= spark.read.parquet(table_path(root, "deals")).count()
+
+
+def test_monthly_reports_are_published_in_reading_order(spark, data_dir):
+    out = tempfile.mkdtemp(prefix="cycle-out-")
+    done = cycles.monthly_cycle(spark, f"{data_dir}/sf0.001", out, fmt="parquet")
+    assert done.publish
+
+    def rows(name: str, *columns: str) -> list[tuple]:
+        files = sorted(f for f in os.listdir(done.written[name]) if f.endswith(".parquet"))
+        return [tuple(r) for f in files for r in spark.read.parquet(f"{done.written[name]}/{f}").select(*columns).collect()]
+
+    for name, columns in (("monthly_bookings_file_cohorts", ("cohort_yr", "cohort_mn")),
+                          ("monthly_bookings_file_region_quarter", ("region", "yr", "qtr")),
+                          ("monthly_commission_register_flat_rate", ("rep_id", "month"))):
+        found = rows(name, *columns)
+        assert found and found == sorted(found), name
