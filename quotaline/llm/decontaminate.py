@@ -24,8 +24,8 @@ SIMILARITY = 0.8
 BLOCK_WORDS = 1_000_000  # benchmark words looked up in one pass; bounds what is broadcast
 
 
-#: Scripts written without spaces: each of their characters is a word.
-UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+#: Scripts written without spaces: each of their characters is a word. All begin at U+0E00, which is quick to test first.
+UNSPACED = (r"[\x{E00}-\x{10FFFF}&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]]")
 
 
 def words(text: Column) -> Column:
