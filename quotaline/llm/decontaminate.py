@@ -48,6 +48,18 @@ def _windows(rows: DataFrame, masks: tuple[str, ...]) -> DataFrame:
     return placed.select(*rows.columns, "at", F.explode(F.array(*seeds)).alias("seed"))
 
 
+def _under_item(hits: DataFrame) -> DataFrame:
+    """Cut each hit's ``words`` to those under the item; ``shift`` is below 0 where the item begins before them.
+
+    A long document that repeats an item has a hit for each repeat, and all of them are in memory
+    at once. With its whole text in every hit, they would grow with the square of its length.
+    """
+    shift = F.col("at") - F.col("item_at")
+    before = F.least(shift, F.lit(0))
+    return hits.select("id", "item", "n_words", before.alias("shift"),
+                       F.slice("words", shift - before + 1, F.col("n_words") + before).alias("words"))
+
+
 def _overlap(similarity: float) -> Column:
     """Most equal words in any stretch of the item laid over the document where they make up ``similarity``.
 
@@ -106,10 +118,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_WOR
         named = part.withColumnRenamed("item_words", "words")
         placed = [_windows(named, masks), *(_windows(named.where(F.size("words") == n), (mask,)) for n, mask in whole.items())]
         seeds = (reduce(DataFrame.union, placed).where("seed is not null")
-                 .select("seed", "item", F.col("at").alias("item_at")))
-        hits = (places.join(F.broadcast(seeds), "seed").join(F.broadcast(part), "item")
-                .withColumn("shift", F.col("at") - F.col("item_at")))
-        found.append(hits.select("id", "item", F.size("item_words").alias("n_words"), _overlap(similarity).alias("n_equal")))
+                 .select("seed", "item", F.size("words").alias("n_words"), F.col("at").alias("item_at")))
+        hits = _under_item(places.join(F.broadcast(seeds), "seed")).join(F.broadcast(part), "item")
+        found.append(hits.select("id", "item", "n_words", _overlap(similarity).alias("n_equal")))
     enough = F.least(F.lit(min_words), F.ceil(F.col("n_words") * similarity))
     return (reduce(DataFrame.union, found).where(F.col("n_equal") >= enough)
             .groupBy(F.col("id").alias(id_col), F.col("item").alias(item_col), "n_words")
