@@ -132,6 +132,14 @@ def test_decontamination_finds_short_items_wherever_words_are_replaced(spark):
     assert found == {(i, n): n - len(out) for i, (n, out) in enumerate(cases)}
 
 
+def test_a_long_document_that_repeats_an_item_fits_in_memory(spark):
+    item = " ".join(f"w{i}" for i in range(20))
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    texts = {1: " ".join([item] * 2500), 2: item.removeprefix("w0 w1 ")}  # 150,000 hits in 50,000 words
+    found = decontaminate.contaminated(docs(spark, texts), bench).collect()
+    assert {(r["doc_id"], r["n_words"]): r["n_equal"] for r in found} == {(1, 20): 20, (2, 20): 18}
+
+
 def test_masks_share_a_seed_whichever_words_are_replaced():
     masks = [(len(m), sum(1 << i for i, bit in enumerate(m) if bit == "1")) for m in decontaminate.MASKS]
     for n in range(13, 26):
