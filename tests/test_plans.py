@@ -49,3 +49,8 @@ def test_windows_run_on_aggregated_rows(spark, sf_root):
     plan = _plan(jobs.rep_leaderboard_job(spark, sf_root))
     window_at = plan.index("Window [rank(")
     assert "HashAggregate" in plan[window_at:]
+
+
+def test_counting_accounts_at_every_level_repeats_no_rows(spark, sf_root):
+    # Distinct counts of several columns in one aggregate copy every row for each of them.
+    assert "Expand" not in _plan(jobs.leadership_rollup_job(spark, sf_root))
