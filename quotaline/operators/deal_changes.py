@@ -133,7 +133,10 @@ def merge_deal_changes(deals: DataFrame, accepted: DataFrame, reps: DataFrame,
     changes gives the same table. With ``source``, a column of that name holds the
     file of the change that a row came from, and null for rows of ``deals``.
     """
-    latest = latest_changes(accepted)
+    # Names join the changes, which are fewer than the deals. Broadcast, all reps would pass through the driver.
+    names = reps.groupBy("rep_id").agg(F.collect_list(F.struct(
+        F.col("rep_name").alias("_n_name"), F.col("manager_name").alias("_n_manager"))).alias("_names"))
+    latest = latest_changes(accepted).join(names.hint("merge"), "rep_id", "left")
     d = deals.select(*DEAL_COLUMNS).alias("d")
     c = latest.alias("c")
     joined = d.join(c, F.col("d.deal_id") == F.col("c.deal_id"), "full_outer")
@@ -152,10 +155,9 @@ def merge_deal_changes(deals: DataFrame, accepted: DataFrame, reps: DataFrame,
         F.col("d.rep_name").alias("_old_rep_name"),
         F.col("d.manager_name").alias("_old_manager_name"),
         F.col("d.product_type").alias("product_type"),
-        F.when(take, F.coalesce("c.source_file", F.lit(""))).alias("_source"))
-    names = reps.select(F.col("rep_id").alias("_n_rep_id"), F.col("rep_name").alias("_n_name"),
-                        F.col("manager_name").alias("_n_manager"))
-    named = picked.join(names, F.col("_take") & (F.col("rep_id") == F.col("_n_rep_id")), "left")
+        F.when(take, F.coalesce("c.source_file", F.lit(""))).alias("_source"),
+        F.when(take, F.col("c._names")).alias("_names"))
+    named = picked.select("*", F.inline_outer("_names"))
     return named.select(
         *[F.when(F.col("_take"), F.col("_n_name")).otherwise(F.col("_old_rep_name"))
           .alias("rep_name") if x == "rep_name" else

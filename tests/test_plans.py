@@ -54,3 +54,7 @@ def test_windows_run_on_aggregated_rows(spark, sf_root):
 def test_counting_accounts_at_every_level_repeats_no_rows(spark, sf_root):
     # Distinct counts of several columns in one aggregate copy every row for each of them.
     assert "Expand" not in _plan(jobs.leadership_rollup_job(spark, sf_root))
+
+
+def test_deal_merge_passes_no_table_through_the_driver(spark, sf_root):
+    assert "BroadcastExchange" not in _plan(jobs.merge_deal_changes_job(spark, sf_root))
