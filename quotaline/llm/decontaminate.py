@@ -7,7 +7,8 @@ among the windows of the benchmark. Around a hit, document and benchmark item ar
 laid on top of each other and compared word by word.
 
 Everything runs on Spark's built-in functions: a document's words stay in its
-row until a window hits, so only hits are shuffled.
+row until a window hits, so only hits are shuffled, once for each way in which an
+item lies on a document.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotaline.llm.staging import staged
+
 #: Whichever fifth of its words was replaced, an item of 13 to 25 words shares a seed under one of these.
 MASKS = ("1110111", "11011011", "111101111", "1111011", "11100001011")
 MIN_WORDS = 13
@@ -51,13 +54,14 @@ def _windows(rows: DataFrame, masks: tuple[str, ...]) -> DataFrame:
 def _under_item(hits: DataFrame) -> DataFrame:
     """Cut each hit's ``words`` to those under the item; ``shift`` is below 0 where the item begins before them.
 
-    A long document that repeats an item has a hit for each repeat, and all of them are in memory
-    at once. With its whole text in every hit, they would grow with the square of its length.
+    A copied item is hit by most of its windows under every mask. These hits are equal after the
+    cut and become one row. Removing repeats right after the lookup also keeps the hits of a long
+    document out of the row buffer, where all of them would be in memory at once.
     """
     shift = F.col("at") - F.col("item_at")
     before = F.least(shift, F.lit(0))
     return hits.select("id", "item", "n_words", before.alias("shift"),
-                       F.slice("words", shift - before + 1, F.col("n_words") + before).alias("words"))
+                       F.slice("words", shift - before + 1, F.col("n_words") + before).alias("words")).distinct()
 
 
 def _overlap(similarity: float) -> Column:
@@ -100,8 +104,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_WOR
     and items shorter than every mask are only found unchanged. A benchmark item of one or
     two common words is thus in many documents; leave such items out of ``benchmark``.
     Null texts and texts without words never match. Rows without an id take no part, repeated
-    rows count once, and other columns are not read. A benchmark of any size is
-    looked up in blocks.
+    rows count once, and other columns are not read. A large benchmark is looked up in
+    blocks, one after the other, so that executors hold the windows of one block at a time.
     """
     items = (benchmark.select(F.col(item_col).alias("item"), words(F.col(item_text_col)).alias("item_words"))
              .where("item is not null and item_words is not null").distinct())
@@ -120,7 +124,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_WOR
         seeds = (reduce(DataFrame.union, placed).where("seed is not null")
                  .select("seed", "item", F.size("words").alias("n_words"), F.col("at").alias("item_at")))
         hits = _under_item(places.join(F.broadcast(seeds), "seed")).join(F.broadcast(part), "item")
-        found.append(hits.select("id", "item", "n_words", _overlap(similarity).alias("n_equal")))
+        pairs = hits.select("id", "item", "n_words", _overlap(similarity).alias("n_equal"))
+        found.append(staged(pairs, "benchmark-block") if blocks > 1 else pairs)
     enough = F.least(F.lit(min_words), F.ceil(F.col("n_words") * similarity))
     return (reduce(DataFrame.union, found).where(F.col("n_equal") >= enough)
             .groupBy(F.col("id").alias(id_col), F.col("item").alias(item_col), "n_words")

@@ -140,6 +140,12 @@ def test_a_long_document_that_repeats_an_item_fits_in_memory(spark):
     assert {(r["doc_id"], r["n_words"]): r["n_equal"] for r in found} == {(1, 20): 20, (2, 20): 18}
 
 
+def test_all_hits_of_one_copy_of_an_item_are_compared_once(spark):
+    hits = spark.createDataFrame([(1, 7, 4, at, at - 2, list(range(9))) for at in (2, 3, 3, 4)],
+                                 "id long, item long, n_words int, at int, item_at int, words array<long>")
+    assert [tuple(r) for r in decontaminate._under_item(hits).collect()] == [(1, 7, 4, 0, [2, 3, 4, 5])]
+
+
 def test_masks_share_a_seed_whichever_words_are_replaced():
     masks = [(len(m), sum(1 << i for i, bit in enumerate(m) if bit == "1")) for m in decontaminate.MASKS]
     for n in range(13, 26):
