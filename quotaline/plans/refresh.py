@@ -28,6 +28,7 @@ from quotaline.sources.tables import load_table, read_if_any
 COMMITS = ("run bigint, feed string, files array<string>, lines_read bigint, kept bigint, excluded bigint, "
            "repeated bigint")
 DEALS = "deals"
+BROADCAST_HASHES = 5_000_000  # hashes of repeated lines sent to every executor, about 200 MB
 
 #: Kept rows and excluded lines, as exception-log rows, of distinct lines.
 Split = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
@@ -122,8 +123,8 @@ class CleansedStore:
         # Spark lists local paths as file:/// and names them file:/ in the metadata of rows.
         new = feed.where(F.col("_metadata.file_path").isin([f.replace("file:///", "file:/", 1) for f in files]))
         work = new_work_dir(self.spark, f"refresh-{name}")
-        lines = self.spark.read.parquet(write_table(
-            new.withColumn("_line", line_digest(feed.schema)).dropDuplicates(["_line"]), f"{work}/lines"))
+        lines = self.spark.read.parquet(write_table(self._distinct_lines(new, work), f"{work}/lines"))
+        lines = lines.withColumn("_line", line_digest(feed.schema))
         if earlier:
             # The written lines have a known size: while they are few, history is scanned but not shuffled.
             again = self.spark.read.parquet(*earlier).join(lines.select("_line"), "_line", "left_semi")
@@ -135,6 +136,23 @@ class CleansedStore:
         return {"run": run, "feed": name, "files": files, "lines_read": n_read, "kept": n_kept, "excluded": n_excluded,
                 "repeated": n_read - n_kept - n_excluded}
 
+    def _distinct_lines(self, new: DataFrame, work: str, most: int = BROADCAST_HASHES) -> DataFrame:
+        """Each line once. Few lines repeat, so short hashes are shuffled and whole lines only where these repeat.
+
+        With more than ``most`` repeated hashes, all lines are shuffled.
+        """
+        hashed = new.withColumn("_hash", F.xxhash64(*new.columns))
+        repeated = self.spark.read.parquet(write_table(
+            hashed.groupBy("_hash").count().where("count > 1").select("_hash"), f"{work}/repeated"))
+
+        def once(lines: DataFrame) -> DataFrame:
+            return lines.withColumn("_line", line_digest(new.schema)).dropDuplicates(["_line"]).select(new.columns)
+
+        if repeated.count() > most:
+            return once(new)
+        few = F.broadcast(repeated)
+        return hashed.join(few, "_hash", "left_anti").select(new.columns).union(once(hashed.join(few, "_hash", "left_semi")))
+
     def _merge_deals(self, run: int, snapshot: DataFrame, reps: DataFrame, changed: bool) -> None:
         """Write the deal table with this refresh's changes; only deals that they touch are merged anew.
 

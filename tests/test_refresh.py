@@ -74,3 +74,14 @@ def test_a_failed_run_changes_nothing_and_a_later_one_reads_only_new_files(spark
     take_in(spark, store, landing, root)
     second = [c for c in store.commits if c.run == 2 and c.feed != "deals"]
     assert {len(c.files) for c in second} == {1} and all(same(store.table(n), f(spark, root)) for n, f in INGESTS.items())
+
+
+def test_only_lines_whose_hash_repeats_are_shuffled_whole(spark):
+    store, rows = refresh.CleansedStore(spark, tempfile.mkdtemp(prefix="refresh-")), "id int, name string, note string"
+    # The third and fourth line have the same hash, as it passes over nulls.
+    lines = spark.createDataFrame([(1, "a", "b"), (2, "a", None), (3, "a", None), (3, None, "a"), (1, "a", "b")], rows)
+    for most in (10, 0):  # few enough repeats to broadcast, and too many
+        found = store._distinct_lines(lines, f"{store.root}/{most}", most)
+        assert sorted(map(str, found.collect())) == sorted(map(str, set(lines.collect())))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert ("Union" in plan[:plan.index("Exchange hashpartitioning")]) == (most > 0)
